@@ -8,24 +8,22 @@ table with the batch id as a mark, so a replay after a restart adds nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwheel.operators.profile import file_summaries
 from cartwheel.sources.store import TableStore
-from cartwheel.streaming.source import applied, landed_stream, qualified, run
+from cartwheel.streaming.source import applied, landed_stream, relative_file, root_path, run
 
 
 def file_summary_stream(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
                         table: str = "batch_file_summaries", max_files_per_trigger: int | None = None,
                         once: bool = True):
     key = f"{table}:batch"
-    root = qualified(spark, landing)
+    root = root_path(spark, landing)
 
     def summarize(batch: DataFrame, batch_id: int) -> None:
         if applied(store, key, batch_id):
             return
-        relative = F.substring(F.col("__file_path"), len(root) + 2, 1 << 20)
-        events = batch.withColumn("source_file", relative).drop("__file_path")
+        events = batch.withColumn("source_file", relative_file("__file_path", root)).drop("__file_path")
         store.append(table, file_summaries(events), marks={key: batch_id})
 
     writer = (landed_stream(spark, landing, max_files_per_trigger, with_file=True).writeStream

@@ -26,12 +26,18 @@ def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return df
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of a path, as file metadata reports it."""
+def root_path(spark: SparkSession, path: str) -> str:
+    """The path part (no scheme or authority) of a folder, as it appears inside file URIs."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toUri().toString().rstrip("/")
+    return fs.makeQualified(p).toUri().getPath().rstrip("/")
+
+
+def relative_file(file_uri, root: str):
+    """The part of a file URI below ``root`` (a path from ``root_path``)."""
+    marker = root + "/"
+    return F.expr(f"substring({file_uri}, instr({file_uri}, '{marker}') + {len(marker)})")
 
 
 def applied(store: TableStore, key: str, batch_id: int) -> bool:
