@@ -24,15 +24,16 @@ from cartwheel.session import ntz
 UNKNOWN = "Unknown"
 
 
-def cart_lines(carts: DataFrame, keep_empty: bool = True) -> DataFrame:
+def cart_lines(carts: DataFrame, keep_empty: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per cart line (``line_no`` from 0); NULL quantity becomes 0.
 
     With ``keep_empty`` a cart without lines still gives one row with NULL
-    ``line_no`` and ``product_id``.
+    ``line_no`` and ``product_id``. Cart columns named in ``carry`` are
+    repeated on every line.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return (carts.select(F.col("id").alias("cart_id"), explode("products").alias("line_no", "line"))
-            .select("cart_id", F.col("line_no").cast("int").alias("line_no"),
+    return (carts.select(F.col("id").alias("cart_id"), *carry, explode("products").alias("line_no", "line"))
+            .select("cart_id", *carry, F.col("line_no").cast("int").alias("line_no"),
                     F.col("line.id").alias("product_id"),
                     F.coalesce(F.col("line.quantity"), F.lit(0)).cast("int").alias("quantity")))
 
@@ -57,14 +58,15 @@ def priced_products(products: DataFrame) -> DataFrame:
     )
 
 
-def priced_cart_lines(carts: DataFrame, products: DataFrame, keep_empty: bool = False) -> DataFrame:
+def priced_cart_lines(carts: DataFrame, products: DataFrame, keep_empty: bool = False,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Each line with ``matched``, ``unit_price``, ``line_total`` and ``category`` (NULL when unmatched)."""
-    lines = cart_lines(carts, keep_empty=keep_empty)
+    lines = cart_lines(carts, keep_empty=keep_empty, carry=carry)
     seed = F.xxhash64("cart_id", "line_no")
     joined = lookup_join(lines, priced_products(products), "product_id", "p_id", "left", salt_seed=seed)
     matched = F.coalesce(F.col("p_matched"), F.lit(False))
     return joined.select(
-        "cart_id", "line_no", "product_id", "quantity",
+        "cart_id", *carry, "line_no", "product_id", "quantity",
         matched.alias("matched"),
         F.col("unit_price"),
         (F.col("unit_price").cast("decimal(24,6)") * F.col("quantity")).cast("decimal(38,6)").alias("line_total"),
@@ -72,15 +74,18 @@ def priced_cart_lines(carts: DataFrame, products: DataFrame, keep_empty: bool =
     )
 
 
-def cart_rollup(carts: DataFrame, products: DataFrame) -> DataFrame:
+def cart_rollup(carts: DataFrame, products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per cart: exact total, matched units, rounded value, average unit price, size band and primary category.
 
     One aggregation over the priced lines; carts without lines or matches get
-    total 0, 'Small' and 'Unknown'.
+    total 0, 'Small' and 'Unknown'. Cart columns in ``carry`` ride along
+    (one value per cart, as cart ids are unique), so callers need no second
+    scan and join of the carts.
     """
-    lines = priced_cart_lines(carts, products, keep_empty=True)
+    lines = priced_cart_lines(carts, products, keep_empty=True, carry=carry)
     zero = F.lit(0).cast("decimal(38,6)")
     agg = lines.groupBy("cart_id").agg(
+        *[F.any_value(c).alias(c) for c in carry],
         F.coalesce(F.sum(F.when(F.col("matched"), F.col("line_total"))), zero).cast("decimal(38,6)").alias("cart_total"),
         F.coalesce(F.sum(F.when(F.col("matched"), F.col("quantity"))), F.lit(0)).cast("int").alias("product_count"),
         F.mode(F.when(F.col("matched"), F.coalesce(F.col("category"), F.lit(UNKNOWN))), True).alias("mode_category"),
@@ -88,7 +93,7 @@ def cart_rollup(carts: DataFrame, products: DataFrame) -> DataFrame:
     avg_price = F.when(F.col("product_count") > 0,
                        F.round(F.col("cart_total").cast("decimal(24,6)") / F.col("product_count"), 2))
     return agg.select(
-        "cart_id", "cart_total", "product_count",
+        "cart_id", *carry, "cart_total", "product_count",
         F.round(F.col("cart_total"), 2).cast("decimal(18,2)").alias("cart_value"),
         F.coalesce(avg_price, F.lit(0)).cast("decimal(18,2)").alias("avg_product_price"),
         cart_size(F.col("cart_total")).alias("cart_size_category"),
@@ -130,9 +135,8 @@ def enrich_carts(carts: DataFrame, products: DataFrame, users: DataFrame, sessio
     ``now`` truncated to whole seconds. Only abandoned carts keep a reason;
     revenue goes to ``revenue`` unless the cart was abandoned.
     """
-    rollup = cart_rollup(carts, products)
-    base = carts.select(F.col("id"), F.col("userId"), F.col("totalProducts"), F.col("totalQuantity"))
-    valued = base.join(rollup, base["id"] == rollup["cart_id"], "left").drop("cart_id")
+    valued = (cart_rollup(carts, products, carry=("userId", "totalProducts", "totalQuantity"))
+              .withColumnRenamed("cart_id", "id"))
     if sessions is not None:
         sess_cols = {c for c in sessions.columns}
         sess = sessions.select(
