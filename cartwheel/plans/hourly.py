@@ -60,6 +60,7 @@ def upsert_step(store: TableStore, now: dt.datetime, guarded: bool = False, mark
     """
     snap = store.snapshot()
     staging = staging if staging is not None else store.read(STAGING, snap)
+    staging, staged_obs = _counted(staging, "staged")
     main = store.read(MAIN, snap)
     winners = latest_per_cart(staging)
     merge = guarded_upsert if guarded else upsert
@@ -73,7 +74,7 @@ def upsert_step(store: TableStore, now: dt.datetime, guarded: bool = False, mark
         main_path = store.write_folder(MAIN, observed.drop("__t", "__s"))
         made.append(main_path)
         m = obs.get
-        counts = {"staging_rows": staging.count(), "main_rows_before": m["before"],
+        counts = {"staging_rows": int(staged_obs.get["rows"]), "main_rows_before": m["before"],
                   "main_rows_after": m["after"], "inserted_or_updated_rows": m["touched"]}
         run_id = next_run_id(_log(store, snap))
         log = _log_entry_with_rows(store, snap, run_id, UPSERT_COMPLETED, counts, now)
