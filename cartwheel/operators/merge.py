@@ -18,6 +18,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.functions.joins import lookup_join
+from cartwheel.functions.rows import repeat_rows
 from cartwheel.schemas import EVENT_COLUMNS, PAYLOAD_COLUMNS
 from cartwheel.session import ntz
 
@@ -44,18 +46,33 @@ def latest_per_cart(staging: DataFrame) -> DataFrame:
     return _numbered(staging).filter(F.col("__rn") == 1).drop("__rn")
 
 
-def staging_rejects(staged: DataFrame) -> DataFrame:
+def staging_rejects(staged: DataFrame, join_options: dict | None = None) -> DataFrame:
     """Staged rows an upsert does not apply: NULL keys and every non-winning copy.
 
     ``staged`` carries ``source_file``; among exact repeats the copy from the
-    greatest file name is the one applied.
+    greatest file name is the one applied. Identical rows are counted first
+    (a map-side partial aggregate), each distinct row is matched to its
+    cart's winner by a skew-aware lookup join, and the copies are expanded
+    again, minus the one applied copy; no step sorts or gathers all rows of
+    one cart in one task.
     """
-    null_keys = staged.filter(F.col("cart_id").isNull()).withColumn("reject_reason", F.lit("NULL_KEY"))
-    superseded = (_numbered(staged, [F.col("source_file").desc_nulls_last()])
-                  .filter(F.col("__rn") > 1).drop("__rn")
-                  .withColumn("reject_reason", F.lit("SUPERSEDED")))
-    cols = EVENT_COLUMNS + ["source_file", "reject_reason"]
-    return null_keys.select(*cols).unionByName(superseded.select(*cols))
+    cols = EVENT_COLUMNS + ["source_file"]
+    null_keys = (staged.filter(F.col("cart_id").isNull()).select(*cols)
+                 .withColumn("reject_reason", F.lit("NULL_KEY")))
+    keyed = staged.filter(F.col("cart_id").isNotNull())
+    w = Window.partitionBy("cart_id").orderBy(*(rank_order() + [F.col("source_file").desc_nulls_last()]))
+    winners = (keyed.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
+               .select(*[F.col(c).alias("w_" + c) for c in cols]))
+    copies = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    matched = lookup_join(copies, winners, "cart_id", "w_cart_id", "left",
+                          salt_seed=F.xxhash64(*[F.col(c) for c in cols]), **(join_options or {}))
+    same = None
+    for c in cols[1:]:
+        e = F.col(c).eqNullSafe(F.col("w_" + c))
+        same = e if same is None else (same & e)
+    remaining = matched.select(*cols, (F.col("__copies") - F.when(same, 1).otherwise(0)).alias("__left"))
+    superseded = repeat_rows(remaining, "__left").withColumn("reject_reason", F.lit("SUPERSEDED"))
+    return null_keys.unionByName(superseded.select(*cols, "reject_reason"))
 
 
 def _sides(main: DataFrame, winners: DataFrame) -> DataFrame:
