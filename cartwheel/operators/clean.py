@@ -43,44 +43,65 @@ def valid_cart() -> Column:
             & (F.coalesce(F.col("total_products"), zero) > 0))
 
 
-def clean_carts(main: DataFrame, now: dt.datetime) -> DataFrame:
+def guest_identity() -> list[Column]:
+    """``user_name`` ('Guest User' unless the name is known) and ``is_registered_user``."""
     name = F.col("user_name")
-    when = F.coalesce(F.col("event_timestamp"), F.col("first_loaded_at"))
+    return [F.when(known_name(name), name).otherwise(F.lit(GUEST_NAME)).alias("user_name"),
+            F.coalesce(known_name(name), F.lit(False)).alias("is_registered_user")]
+
+
+def calendar_fields(first_loaded_at: str = "first_loaded_at") -> list[Column]:
+    """Date, hour, English weekday and weekend flag of the event time, else the first load time."""
+    when = F.coalesce(F.col("event_timestamp"), F.col(first_loaded_at))
     day = F.to_date(when)
+    return [day.alias("transaction_date"), F.hour(when).alias("transaction_hour"),
+            weekday_name(day).alias("day_of_week"), is_weekend(day).alias("is_weekend")]
+
+
+def filled(col: str, default) -> Column:
+    """A column with NULL replaced by a default."""
+    return F.coalesce(F.col(col), default).alias(col)
+
+
+def quality_score() -> Column:
+    """20 points each: known name, age present, positive value, positive units, known category."""
+    return (_points(known_name(F.col("user_name")))
+            + _points(F.col("user_age").isNotNull())
+            + _points(F.col("cart_value") > 0)
+            + _points(F.col("product_count") > 0)
+            + _points(~is_missing_category(F.col("primary_category")))).cast("int")
+
+
+def clean_carts(main: DataFrame, now: dt.datetime) -> DataFrame:
+    """The 29-column cleaned table; every expression reads the stored columns."""
+    registered_name, registered = guest_identity()
+    date, hour, weekday, weekend = calendar_fields()
     zero_money = F.lit(0).cast("decimal(18,2)")
-    score = (_points(known_name(name))
-             + _points(F.col("user_age").isNotNull())
-             + _points(F.col("cart_value") > 0)
-             + _points(F.col("product_count") > 0)
-             + _points(~is_missing_category(F.col("primary_category"))))
     return main.select(
         F.col("cart_id").cast("long").alias("cart_id"),
         F.col("user_id").cast("long").alias("user_id"),
-        F.when(known_name(name), name).otherwise(F.lit(GUEST_NAME)).alias("user_name"),
+        registered_name,
         normalized_age(F.col("user_age")).alias("user_age"),
-        F.coalesce(F.col("user_gender"), F.lit(UNKNOWN)).alias("user_gender"),
-        F.coalesce(known_name(name), F.lit(False)).alias("is_registered_user"),
+        filled("user_gender", F.lit(UNKNOWN)),
+        registered,
         "total_products",
         "total_quantity",
         "cart_value",
         "product_count",
         "avg_product_price",
-        F.coalesce(F.col("device_type"), F.lit(UNKNOWN)).alias("device_type"),
+        filled("device_type", F.lit(UNKNOWN)),
         "session_duration_minutes",
         "event_timestamp",
-        day.alias("transaction_date"),
-        F.hour(when).alias("transaction_hour"),
-        weekday_name(day).alias("day_of_week"),
-        is_weekend(day).alias("is_weekend"),
-        F.coalesce(F.col("abandoned"), F.lit(False)).alias("abandoned"),
+        date, hour, weekday, weekend,
+        filled("abandoned", F.lit(False)),
         "abandonment_reason",
         abandonment_category(F.col("abandoned"), F.col("abandonment_reason")).alias("abandonment_category"),
-        F.coalesce(F.col("cart_size_category"), F.lit(UNKNOWN)).alias("cart_size_category"),
+        filled("cart_size_category", F.lit(UNKNOWN)),
         cleaned_category(F.col("primary_category")).alias("primary_category"),
         category_group(F.col("primary_category")).alias("category_group"),
-        F.coalesce(F.col("revenue"), zero_money).alias("revenue"),
-        F.coalesce(F.col("potential_revenue"), zero_money).alias("potential_revenue"),
+        filled("revenue", zero_money),
+        filled("potential_revenue", zero_money),
         valid_cart().alias("has_valid_data"),
-        score.cast("int").alias("data_quality_score"),
+        quality_score().alias("data_quality_score"),
         ntz(now).alias("LoadDate"),
     )

@@ -153,19 +153,27 @@ def enrich_carts(carts: DataFrame, products: DataFrame, users: DataFrame, sessio
             F.lit(None).cast("timestamp_ntz").alias("s_event_timestamp"))
     profiled = user_profiles(valued, users)
     fallback = ntz(now.replace(microsecond=0))
-    abandoned = F.coalesce(F.col("abandoned"), F.lit(False))
-    zero = F.lit(0).cast("decimal(18,2)")
-    value = F.col("cart_value")
     out = profiled.select(
         F.col("id").alias("cart_id"), F.col("userId").alias("user_id"),
         F.col("totalProducts").alias("total_products"), F.col("totalQuantity").alias("total_quantity"),
-        value.alias("cart_value"), "product_count", "avg_product_price",
+        "cart_value", "product_count", "avg_product_price",
         "user_name", "user_age", "user_gender", "device_type", "session_duration_minutes",
         F.coalesce(F.col("s_event_timestamp"), fallback).alias("event_timestamp"),
-        "abandoned",
-        F.when(F.col("abandoned") == F.lit(True), F.col("abandonment_reason")).alias("abandonment_reason"),
-        "cart_size_category", "primary_category",
-        F.when(abandoned, zero).otherwise(value).alias("revenue"),
-        F.when(abandoned, value).otherwise(zero).alias("potential_revenue"),
+        "abandoned", "abandonment_reason", "cart_size_category", "primary_category",
     )
-    return out.select(*EVENT_COLUMNS)
+    return split_revenue(out).select(*EVENT_COLUMNS)
+
+
+def split_revenue(events: DataFrame) -> DataFrame:
+    """Completed (or unknown) carts book their value as revenue, abandoned ones as potential revenue.
+
+    Only abandoned carts keep an abandonment reason.
+    """
+    abandoned = F.coalesce(F.col("abandoned"), F.lit(False))
+    zero = F.lit(0).cast("decimal(18,2)")
+    value = F.col("cart_value")
+    return events.withColumns({
+        "abandonment_reason": F.when(F.col("abandoned") == F.lit(True), F.col("abandonment_reason")),
+        "revenue": F.when(abandoned, zero).otherwise(value),
+        "potential_revenue": F.when(abandoned, value).otherwise(zero),
+    })

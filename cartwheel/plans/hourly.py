@@ -160,3 +160,10 @@ def ensure_tables(store: TableStore, now: dt.datetime) -> None:
                if c not in on_disk and c not in defaults}
         if add:
             store.add_defaults(MAIN, add)
+
+
+def add_tracking_columns(main: DataFrame, now: dt.datetime) -> DataFrame:
+    """Add ``first_loaded_at`` and ``last_updated_at`` filled with ``now`` where a frame lacks them."""
+    from cartwheel.session import ntz
+    missing = {c: ntz(now) for c in ("first_loaded_at", "last_updated_at") if c not in main.columns}
+    return main.withColumns(missing) if missing else main
