@@ -58,6 +58,10 @@ def upsert_step(store: TableStore, now: dt.datetime, guarded: bool = False, mark
 
     Publishes the new main version and the UPSERT_COMPLETED log row together.
     """
+    if staging is not None and staging.sparkSession is not store.spark:
+        # A streaming micro-batch lives in its own session; read and write through that session so
+        # the row counts observed on the staged rows are reported by the same write.
+        store = TableStore(staging.sparkSession, store.root)
     snap = store.snapshot()
     staging = staging if staging is not None else store.read(STAGING, snap)
     staging, staged_obs = _counted(staging, "staged")
@@ -79,7 +83,7 @@ def upsert_step(store: TableStore, now: dt.datetime, guarded: bool = False, mark
         run_id = next_run_id(_log(store, snap))
         log = _log_entry_with_rows(store, snap, run_id, UPSERT_COMPLETED, counts, now)
         made.append(log["paths"][-1])
-        store.publish({MAIN: {"paths": [main_path], "defaults": {}}, LOG: log}, marks, snap)
+        store.publish({MAIN: store.entry_for(MAIN, main_path), LOG: log}, marks, snap)
     except Exception:
         for path in made:
             store.fs.delete_own(path)

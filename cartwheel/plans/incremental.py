@@ -47,6 +47,6 @@ def incremental_daily_refresh(store: TableStore, staging: DataFrame, now: dt.dat
     recomputed = daily_summary(cleaned.join(affected, "transaction_date", "left_semi"), now)
     kept = store.read(DAILY, snap).join(F.broadcast(dates), "summary_date", "left_anti")
     daily_path = store.write_folder(DAILY, kept.unionByName(recomputed))
-    store.publish({MAIN: {"paths": [new_main_path], "defaults": {}},
+    store.publish({MAIN: store.entry_for(MAIN, new_main_path),
                    DAILY: {"paths": [daily_path], "defaults": {}}}, None, snap)
     return store.read(DAILY)

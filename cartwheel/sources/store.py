@@ -10,13 +10,17 @@ fails if another writer already took that number.
 A table entry lists one or more Parquet folders (an append-only table such
 as the run log gains one folder per append) and may carry column defaults
 for columns added after its files were written, so adding a column never
-rewrites data. Folders outside the root can be adopted as a table's first
+rewrites data. The main cart table is written bucketed by ``cart_id``; its
+entry records the bucket count, and reading it registers the folder as a
+bucketed table, so the next upsert joins it without shuffling it again
+(only the staged winners move). Folders outside the root can be adopted as a table's first
 version without copying them. A root without manifests exposes each
 sub-folder named like a known table as that table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -28,6 +32,8 @@ from cartwheel.schemas import TABLES
 from cartwheel.sources.fs import HadoopFS
 
 MANIFESTS = "_manifests"
+# Tables written bucketed, with their bucket column.
+BUCKETED = {"main_cart_events": "cart_id"}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -71,27 +77,67 @@ class TableStore:
         snap = snapshot or self.snapshot()
         entry = snap["tables"][name]
         schema: T.StructType | None = TABLES.get(name)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(*entry["paths"])
+        bucket = entry.get("bucket")
+        if bucket and len(entry["paths"]) == 1 and schema is not None:
+            df = self._bucketed_table(entry["paths"][0], schema, bucket)
+        else:
+            reader = self.spark.read
+            if schema is not None:
+                reader = reader.schema(schema)
+            df = reader.parquet(*entry["paths"])
         for col, value in entry.get("defaults", {}).items():
             dtype = schema[col].dataType if schema is not None else T.StringType()
             df = df.withColumn(col, F.lit(value).cast(dtype))
         return df
 
+    def _bucketed_table(self, path: str, schema: T.StructType, bucket: dict) -> DataFrame:
+        """Register a bucketed version folder in the session catalog (no data is touched) and read it."""
+        name = "cartwheel_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:20]
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        col, n = bucket["column"], int(bucket["buckets"])
+        location = path.replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                       f"CLUSTERED BY (`{col}`) SORTED BY (`{col}`) INTO {n} BUCKETS LOCATION '{location}'")
+        return self.spark.table(name)
+
     def mark(self, key: str):
         return self.snapshot().get("marks", {}).get(key)
 
     # -- writes --------------------------------------------------------
     def write_folder(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as a new, unpublished version folder of ``name``."""
+        path, _ = self._write(name, df)
+        return path
+
+    def _write(self, name: str, df: DataFrame) -> tuple[str, dict | None]:
         path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
         schema = TABLES.get(name)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        if name not in BUCKETED:
+            df.write.mode("errorifexists").parquet(path)
+            return path, None
+        bucket = self.bucket_spec(name)
+        table = "cartwheel_w_" + uuid.uuid4().hex[:20]
+        (df.write.mode("errorifexists").bucketBy(bucket["buckets"], bucket["column"])
+         .sortBy(bucket["column"]).option("path", path).format("parquet").saveAsTable(table))
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        return path, bucket
+
+    def bucket_spec(self, name: str) -> dict:
+        """The table's bucket spec; a table's first bucketed version takes the session's shuffle width."""
+        entry = self.snapshot()["tables"].get(name, {})
+        if entry.get("bucket"):
+            return entry["bucket"]
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        return {"column": BUCKETED[name], "buckets": n}
+
+    def entry_for(self, name: str, path: str) -> dict:
+        """A one-folder table entry, carrying the bucket spec for bucketed tables."""
+        entry = {"paths": [path], "defaults": {}}
+        if name in BUCKETED:
+            entry["bucket"] = self.bucket_spec(name)
+        return entry
 
     def publish(self, tables: dict[str, dict], marks: dict | None = None, base: dict | None = None) -> int:
         """Publish new entries for the given tables in one manifest; returns the version."""
@@ -110,7 +156,7 @@ class TableStore:
     def replace(self, frames: dict[str, DataFrame], marks: dict | None = None) -> int:
         """Write each frame as a new version and publish them all together."""
         base = self.snapshot()
-        entries = {name: {"paths": [self.write_folder(name, df)], "defaults": {}} for name, df in frames.items()}
+        entries = {name: self.entry_for(name, self.write_folder(name, df)) for name, df in frames.items()}
         return self.publish(entries, marks, base)
 
     def append(self, name: str, df: DataFrame, marks: dict | None = None) -> int:

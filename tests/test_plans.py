@@ -54,3 +54,22 @@ def test_salted_lookup_matches_broadcast(spark):
     assert sorted(fast.collect()) == sorted(salted.collect())
     assert salted.count() == 300
     assert "__salt" in plan(lookup_join(facts, dim, "k", "dk", broadcast_rows=0, hot_rows=50))
+
+
+def test_second_upsert_reads_main_bucketed_without_shuffling_it(spark, sf001):
+    from cartwheel.operators.merge import latest_per_cart, upsert
+    from cartwheel.plans import hourly
+    from cartwheel.session import work_folder
+    from cartwheel.sources.landing import staged_from_landed
+    from cartwheel.sources.store import TableStore
+
+    store = TableStore(spark, work_folder(spark, "bucket-plan"))
+    store.adopt({"main_cart_events": f"{sf001}/main_cart_events.parquet",
+                 "pipeline_run_log": f"{sf001}/etl_run_log.parquet"})
+    staged = staged_from_landed(read_table(spark, sf001, "landed_cart_events"), NOW)
+    hourly.upsert_step(store, NOW, staging=staged)
+    main = store.read("main_cart_events")
+    text = plan(upsert(main, latest_per_cart(staged), NOW))
+    scans = [line for line in text.splitlines() if "main_cart_events" in line or "cartwheel_" in line]
+    assert any("Bucketed: true" in line for line in scans), text
+    assert text.count("Exchange hashpartitioning") == 1, text
