@@ -3,7 +3,7 @@
 import datetime as dt
 from collections import Counter
 
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.functions.rows import repeat_rows
 from cartwheel.operators.merge import latest_per_cart, staging_rejects
@@ -29,7 +29,7 @@ def _staged(spark):
     rows += [_event(2, 5, 3, 1) + ("f1",)]
     rows += [_event(None, 5, 3, 1) + ("f1",)] * 4
     rows += [_event(3, None, None, None) + ("f3",)]
-    schema = EVENT.add("source_file", "string")
+    schema = T.StructType(EVENT.fields + [T.StructField("source_file", T.StringType())])
     return spark.createDataFrame(rows, schema), rows
 
 
