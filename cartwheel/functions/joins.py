@@ -24,14 +24,17 @@ SALT_BUCKETS = 32
 
 def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left",
                 broadcast_rows: int = BROADCAST_ROWS, hot_rows: int = HOT_ROWS,
-                salt_buckets: int = SALT_BUCKETS, salt_seed: Column | None = None) -> DataFrame:
+                salt_buckets: int = SALT_BUCKETS, salt_seed: Column | None = None,
+                dim_rows: int | None = None) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``facts[fact_key] == dim[dim_key]``.
 
     ``dim`` must be unique on ``dim_key``. ``salt_seed`` is a deterministic
     per-fact-row column used to spread hot keys (defaults to a hash of all
     fact columns), so a recomputed task gets the same assignment.
+    ``dim_rows`` is a known upper bound on the dimension's rows; without it
+    the dimension is counted.
     """
-    if dim.count() <= broadcast_rows:
+    if (dim.count() if dim_rows is None else dim_rows) <= broadcast_rows:
         return facts.join(F.broadcast(dim), facts[fact_key] == dim[dim_key], how)
 
     hot = (facts.groupBy(F.col(fact_key).alias("__hot_key")).count()

@@ -22,7 +22,7 @@ def _unit(scale: int) -> Column:
     return F.lit("0." + "0" * (scale - 1) + "1").cast(T.DecimalType(scale + 1, scale))
 
 
-def _half_up_div(num: Column, den: Column) -> Column:
+def half_up_div(num: Column, den: Column) -> Column:
     """round_half_away_from_zero(num / den) for an integral num and a positive integral den."""
     q = num.cast(_WIDE)
     d = den.cast(_WIDE)
@@ -46,7 +46,7 @@ def exact_mean(col: Column, in_scale: int, out_scale: int, precision: int) -> Co
     total = unscaled_sum(col, in_scale)
     n = F.count(col)
     num = total * F.lit(10 ** (out_scale - in_scale)).cast(_WIDE)
-    return F.when(n > 0, scaled(_half_up_div(num, n), out_scale, precision))
+    return F.when(n > 0, scaled(half_up_div(num, n), out_scale, precision))
 
 
 def ratio(num_units: Column, den: Column, in_scale: int, out_scale: int, precision: int,
@@ -56,7 +56,7 @@ def ratio(num_units: Column, den: Column, in_scale: int, out_scale: int, precisi
     ``num_units`` is an exact integer count of 10**-in_scale units.
     """
     num = num_units.cast(_WIDE) * F.lit(multiplier * 10 ** (out_scale - in_scale)).cast(_WIDE)
-    return F.when(den > 0, scaled(_half_up_div(num, den), out_scale, precision))
+    return F.when(den > 0, scaled(half_up_div(num, den), out_scale, precision))
 
 
 def percent(part: Column, whole: Column, scale: int = 2, precision: int = 5) -> Column:

@@ -2,7 +2,6 @@
 
 from cartwheel.functions import sqltext as q
 from cartwheel.functions.rules import LARGEST_SIZE, SIZE_BANDS
-from cartwheel.schemas import EVENT_COLUMNS
 
 NOW_SQL = "TIMESTAMP '2025-04-01 00:00:00'"
 
@@ -108,4 +107,3 @@ JOIN rollup r ON r.cart_id = c.id
 JOIN profiles pf ON pf.cart_id = c.id
 LEFT JOIN cart_sessions s ON s.cart_id = c.id"""
 
-_ev = ", ".join(EVENT_COLUMNS)

@@ -64,8 +64,12 @@ def staging_rejects(staged: DataFrame, join_options: dict | None = None) -> Data
     winners = (keyed.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
                .select(*[F.col(c).alias("w_" + c) for c in cols]))
     copies = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    options = dict(join_options or {})
+    if "dim_rows" not in options and options.get("broadcast_rows", 1) > 0:
+        # At most one winner per staged row: counting the staged keys bounds the winners cheaply.
+        options["dim_rows"] = keyed.count()
     matched = lookup_join(copies, winners, "cart_id", "w_cart_id", "left",
-                          salt_seed=F.xxhash64(*[F.col(c) for c in cols]), **(join_options or {}))
+                          salt_seed=F.xxhash64(*[F.col(c) for c in cols]), **options)
     same = None
     for c in cols[1:]:
         e = F.col(c).eqNullSafe(F.col("w_" + c))

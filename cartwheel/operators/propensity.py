@@ -49,14 +49,15 @@ def features(cleaned: DataFrame) -> DataFrame:
 
 
 def propensity_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORICAL], outputCol="features",
                                 handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001,
                             standardization=True)
-    return Pipeline(stages=indexers + [encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def abandonment_propensity(cleaned: DataFrame, model_path: str) -> DataFrame:

@@ -7,11 +7,11 @@ places, rates to two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.measures import (count_if, exact_mean, percent, ratio, scaled, sum_if,
-                                          unscaled_sum, _half_up_div)
+                                          unscaled_sum, half_up_div)
 from cartwheel.functions.rules import (abandonment_risk, age_group, recommended_action, session_band,
                                        session_band_order, size_rank, weekday_position)
 from cartwheel.operators.summaries import is_abandoned, is_completed, share_of_total, valid_rows
@@ -173,7 +173,7 @@ def priority_score(n, total_cents):
     nn = n.cast(wide)
     t = total_cents.cast(wide)
     num = F.lit(60000).cast(wide) * nn * nn + t * nn + F.lit(4).cast(wide) * t
-    return scaled(_half_up_div(num, F.lit(2000).cast(wide) * nn), 2, 10)
+    return scaled(half_up_div(num, F.lit(2000).cast(wide) * nn), 2, 10)
 
 
 def recovery_opportunities(cleaned: DataFrame) -> DataFrame:

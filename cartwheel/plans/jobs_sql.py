@@ -1,6 +1,5 @@
 """Reference SQL (DuckDB) for the table-level jobs: load, write, upsert chains and refresh counts."""
 
-from cartwheel.functions import sqltext as q
 from cartwheel.operators.clean_sql import cleaned_sql
 from cartwheel.operators.enrich_sql import ENRICHED_EVENTS_SQL
 from cartwheel.operators.merge_sql import LATEST_VERSIONS_SQL, UPSERTED_MAIN_SQL, upserted_main_sql

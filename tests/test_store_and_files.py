@@ -6,7 +6,6 @@ import os
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from cartwheel.plans import hourly
 from cartwheel.schemas import EVENT, EVENT_COLUMNS, TABLES
