@@ -9,6 +9,7 @@ with ``observe`` while the tables are written instead of extra scans.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -104,13 +105,24 @@ def refresh_step(store: TableStore, now: dt.datetime, marks: dict | None = None)
         stored_cleaned = spark.read.schema(CLEANED).parquet(cleaned_path)
         paths = {"CartData_Cleaned": cleaned_path}
         counts = {"cleaned_rows": int(c_obs.get["rows"])}
-        for table, build, key in (("Daily_Summary", daily_summary, "daily_summary_rows"),
-                                  ("Category_Performance", category_performance, "category_rows"),
-                                  ("Abandonment_Analysis", abandonment_analysis, "abandonment_rows")):
+
+        def write_summary(item):
+            table, build, key = item
             frame, obs = _counted(build(stored_cleaned, now), table)
-            paths[table] = store.write_folder(table, frame)
-            made.append(paths[table])
-            counts[key] = int(obs.get["rows"])
+            path = store.write_folder(table, frame)
+            made.append(path)
+            return table, key, path, int(obs.get["rows"])
+
+        # The three summaries read the same stored cleaned table; their jobs run side by side.
+        summaries = (("Daily_Summary", daily_summary, "daily_summary_rows"),
+                     ("Category_Performance", category_performance, "category_rows"),
+                     ("Abandonment_Analysis", abandonment_analysis, "abandonment_rows"))
+        with ThreadPoolExecutor(max_workers=len(summaries)) as pool:
+            futures = [pool.submit(write_summary, item) for item in summaries]
+            for future in futures:
+                table, key, path, rows = future.result()
+                paths[table] = path
+                counts[key] = rows
         run_id = next_run_id(_log(store, snap))
         log = _log_entry_with_rows(store, snap, run_id, REFRESH_COMPLETED, counts, now)
         made.append(log["paths"][-1])
