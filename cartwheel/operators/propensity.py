@@ -55,7 +55,7 @@ def propensity_pipeline() -> Pipeline:
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORICAL], outputCol="features",
                                 handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001,
                             standardization=True)
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
