@@ -261,3 +261,19 @@ def daily_reason_trend(cleaned: DataFrame) -> DataFrame:
         _sum28("potential_revenue").alias("lost_revenue"),
         _mean6("session_duration_minutes", 0).alias("avg_session_duration"),
     ).orderBy("transaction_date", "abandonment_category"))
+
+
+def device_reason_matrix(cleaned: DataFrame) -> DataFrame:
+    """Valid abandoned carts per device type and reason category, with each cell's share of its device."""
+    from pyspark.sql import Window
+    rows = valid_rows(cleaned).filter(is_abandoned())
+    grouped = rows.groupBy("device_type", "abandonment_category").agg(
+        _n().alias("abandoned_carts"),
+        _sum28("potential_revenue").alias("lost_revenue"),
+        _mean6("potential_revenue", 2).alias("avg_lost_value"),
+    )
+    device_total = F.sum("abandoned_carts").over(Window.partitionBy("device_type"))
+    return (grouped.select("device_type", "abandonment_category", "abandoned_carts",
+                           percent(F.col("abandoned_carts"), device_total).alias("share_of_device"),
+                           "lost_revenue", "avg_lost_value")
+            .orderBy("device_type", "abandonment_category"))

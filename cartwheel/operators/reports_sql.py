@@ -212,3 +212,9 @@ DAILY_REASON_TREND_SQL = _with_cleaned(f"""SELECT transaction_date, abandonment_
   CAST(COUNT(*) AS BIGINT) AS abandoned_carts, {_rev('potential_revenue')} AS lost_revenue,
   {_m6('session_duration_minutes', 0)} AS avg_session_duration
 {_valid(AB)} GROUP BY transaction_date, abandonment_category ORDER BY transaction_date, abandonment_category""")
+
+DEVICE_REASON_MATRIX_SQL = _with_cleaned(f"""SELECT device_type, abandonment_category,
+  CAST(COUNT(*) AS BIGINT) AS abandoned_carts,
+  {q.percent('COUNT(*)', 'SUM(COUNT(*)) OVER (PARTITION BY device_type)')} AS share_of_device,
+  {_rev('potential_revenue')} AS lost_revenue, {_m6('potential_revenue', 2)} AS avg_lost_value
+{_valid(AB)} GROUP BY device_type, abandonment_category ORDER BY device_type, abandonment_category""")

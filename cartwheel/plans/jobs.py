@@ -265,6 +265,8 @@ customer_abandonment_profile = _report(reports.customer_abandonment_profile, "Pe
 recovery_cart_targets = _report(reports.recovery_cart_targets, "Registered shoppers' abandoned carts to win back.")
 quality_score_distribution = _report(reports.quality_score_distribution, "Carts per data quality score and validity.")
 daily_reason_trend = _report(reports.daily_reason_trend, "Daily abandoned carts and losses per reason category.")
+device_reason_matrix = _report(reports.device_reason_matrix,
+                               "Abandoned carts per device type and reason category, with shares per device.")
 approx_daily_unique_users = _report(approx.approx_daily_unique_users, "Approximate distinct shoppers per day.")
 cart_value_percentiles = _report(approx.cart_value_percentiles, "Approximate median and p90 cart value per group.")
 

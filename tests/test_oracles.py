@@ -57,6 +57,7 @@ CASES = {
     "recovery_cart_targets": (jobs.recovery_cart_targets, reports_sql.RECOVERY_CART_TARGETS_SQL, True),
     "quality_score_distribution": (jobs.quality_score_distribution, reports_sql.QUALITY_SCORE_DISTRIBUTION_SQL, True),
     "daily_reason_trend": (jobs.daily_reason_trend, reports_sql.DAILY_REASON_TREND_SQL, True),
+    "device_reason_matrix": (jobs.device_reason_matrix, reports_sql.DEVICE_REASON_MATRIX_SQL, True),
     "landed_batch_validation": (jobs.landed_batch_validation, profile_sql.LANDED_BATCH_VALIDATION_SQL, False),
     "event_rule_violations": (jobs.event_rule_violations, profile_sql.EVENT_RULE_VIOLATIONS_SQL, False),
     "enrich_and_merge_current_carts": (jobs.enrich_and_merge_current_carts, jobs_sql.ENRICH_AND_MERGE_SQL, False),
