@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class HadoopFS:
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._path(root).getFileSystem(self._conf)
 
@@ -60,6 +61,23 @@ class HadoopFS:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._path(src), self._path(dst)))
 
+    def replace_file(self, src: str, dst: str) -> None:
+        """Move ``src`` to ``dst``, replacing a file already at ``dst`` in one rename."""
+        jvm = self._jvm
+        dst_path = self._path(dst)
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst_path.toUri(), self._conf)
+        option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = self._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context.rename(self._path(src), dst_path, options)
+
+    def write_text(self, p: str, text: str) -> None:
+        out = self._fs.create(self._path(p), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
     def delete_own(self, p: str) -> None:
         """Remove a file or folder that the caller created in this run."""
         self._fs.delete(self._path(p), True)

@@ -10,6 +10,7 @@ number of files; the writer therefore emits one bounded array per task.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -82,22 +83,38 @@ def batch_stamp(now: dt.datetime) -> str:
 def write_cart_batch(df: DataFrame, landing: str, now: dt.datetime) -> str:
     """Write events as the batch ``enriched_carts_<stamp>``; returns the batch folder.
 
-    Each task writes one JSON array file; the files are named
-    ``enriched_carts_<stamp>.json`` when there is one and
-    ``enriched_carts_<stamp>-NNNNN.json`` otherwise. A batch with the same
-    stamp is replaced.
+    Each task writes one JSON array file, named
+    ``enriched_carts_<stamp>-NNNNN.json`` in ``<landing>/batch_<stamp>``.
+    The parts are written to a hidden scratch folder first (the loader skips
+    names starting with a dot) and then renamed into the batch folder, each
+    replacing a file of the same name. Files of an earlier batch with the
+    same stamp that the new batch does not replace are overwritten with an
+    empty array, so the batch is replaced as a whole and nothing is deleted.
     """
     spark = df.sparkSession
     stamp = batch_stamp(now)
-    folder = f"{landing.rstrip('/')}/batch_{stamp}"
+    root = landing.rstrip("/")
+    folder = f"{root}/batch_{stamp}"
+    scratch = f"{root}/.batch_{stamp}-{uuid.uuid4().hex}"
     records = typed_events(df).select(
         F.to_json(F.struct(*[F.col(c) for c in EVENT_COLUMNS]),
                   {"timestampNTZFormat": NTZ_FORMAT, "ignoreNullFields": "false"}).alias("j"))
     framed = records.mapInPandas(_frame_arrays, "value string")
-    framed.write.mode("overwrite").text(folder)
-    fs = HadoopFS(spark, folder)
-    parts = sorted(p for p in fs.list_files(folder) if p.rsplit("/", 1)[-1].startswith("part-"))
+    framed.write.mode("errorifexists").text(scratch)
+    fs = HadoopFS(spark, scratch)
+    parts = sorted(p for p in fs.list_files(scratch) if p.rsplit("/", 1)[-1].startswith("part-"))
+    fs.mkdirs(folder)
+    prefix = f"enriched_carts_{stamp}"
+    earlier = {p.rsplit("/", 1)[-1] for p in fs.list_files(folder)}
+    written = set()
     for i, part in enumerate(parts):
-        name = f"enriched_carts_{stamp}.json" if len(parts) == 1 else f"enriched_carts_{stamp}-{i:05d}.json"
-        fs.rename(part, f"{folder}/{name}")
+        name = f"{prefix}-{i:05d}.json"
+        fs.replace_file(part, f"{folder}/{name}")
+        written.add(name)
+    for name in sorted(earlier - written):
+        if name.startswith(prefix) and name.endswith(".json"):
+            empty = f"{scratch}/{name}.empty"
+            fs.write_text(empty, "[]")
+            fs.replace_file(empty, f"{folder}/{name}")
+    fs.delete_own(scratch)
     return folder
