@@ -21,7 +21,8 @@ def plan(df) -> str:
 REPORTS = [reports.executive_summary, reports.daily_trend, reports.reason_breakdown, reports.device_performance,
            reports.category_report, reports.hourly_performance, reports.demographics, reports.cart_size_report,
            reports.recovery_opportunities, reports.session_impact, reports.weekday_hour_conversion,
-           reports.customer_abandonment_profile, reports.recovery_cart_targets, reports.daily_reason_trend]
+           reports.customer_abandonment_profile, reports.recovery_cart_targets, reports.daily_reason_trend,
+           reports.device_reason_matrix]
 
 
 @pytest.mark.parametrize("build", REPORTS, ids=lambda b: b.__name__)
