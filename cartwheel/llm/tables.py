@@ -1,0 +1,14 @@
+"""Intermediate tables of a job, written once to the cluster's shared folder and read back."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cartwheel.session import work_folder
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as a Parquet table in a new shared folder, so that later steps neither recompute it nor need the executors that made it."""
+    folder = work_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
