@@ -15,7 +15,7 @@ def _to_smallest(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) for every node of ``links`` (``a``, ``b``).
+    """``node`` and ``component`` for every node of ``links`` (``a``, ``b``) but the smallest of each component, which names it.
 
     Each round first moves larger neighbours, then smaller ones, to the
     smallest node nearby, until every node hangs on its component's smallest

@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.tables import written
+
 #: 1 marks the words of a span that count.
 MASKS = ("1110100111", "1101011011", "11111001011")
 LEAST_WORDS = 12
 REPLACED_COSTS = 2
+#: About 100 MB in memory. The seeds of a larger benchmark are joined by a shuffle.
+MOST_BROADCAST_SEEDS = 3_000_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -23,12 +27,12 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def seeds(rows: DataFrame, words: str = "words") -> DataFrame:
-    """One row for each mask and place: the place ``at`` and the ``seed``, beside the columns of ``rows``."""
+def seeds(rows: DataFrame, key: str, words: str) -> DataFrame:
+    """``key``, place ``at`` and ``seed`` for each mask and place of the texts. The words themselves stay behind."""
     last = F.size(words) - min(map(len, MASKS))
-    placed = rows.where(last >= 0).select("*", F.explode(F.sequence(F.lit(0), last)).alias("at"))
     by_mask = [F.xxhash64(F.lit(m), *[F.get(words, F.col("at") + i) for i, c in enumerate(mask) if c == "1"]) for m, mask in enumerate(MASKS)]
-    return placed.select("*", F.explode(F.array(*by_mask)).alias("seed"))
+    return (rows.where(last >= 0).select(key, words, F.explode(F.sequence(F.lit(0), last)).alias("at"))
+            .select(key, "at", F.explode(F.array(*by_mask)).alias("seed")))
 
 
 def best_overlap(doc: Column, item: Column) -> Column:
@@ -50,18 +54,20 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     """Overlaps of documents with benchmark items: ``doc_id``, ``item_id``, ``first_word`` in the document, ``n_words`` and ``same_words``.
 
     An overlap has at least 12 equal words more than twice its replaced ones.
-    Shorter items and null texts give none. Each place of a document that overlaps an item has a row; repeated rows count once.
+    Shorter items and null texts give none, nor do rows without a ``doc_id``. Each place of a document that overlaps an item has a row; repeated rows count once.
     """
-    items = (benchmark.select(F.col(item_id).alias("item_id"), word_hashes(F.col(item_text)).alias("item"))
-             .distinct())
-    wanted = seeds(items, "item").select("item_id", "item", F.col("at").alias("item_at"), "seed")
+    items = benchmark.select(F.col(item_id).alias("item_id"), word_hashes(F.col(item_text)).alias("item")).distinct()
+    wanted = written(seeds(items, "item_id", "item").select("item_id", F.col("at").alias("item_at"), "seed"), "benchmark-seeds")
+    if wanted.count() <= MOST_BROADCAST_SEEDS:
+        wanted = F.broadcast(wanted)
     words = docs.select(F.col(doc_id).alias("doc_id"), word_hashes(F.col(text)).alias("words"))
-    shift = F.col("at") - F.col("item_at")  # where the item's first word would stand
-    hits = (seeds(words).join(wanted, "seed")
-            .select("doc_id", "item_id", shift.alias("shift"),
-                    F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("item")).alias("part"),
-                    F.slice("item", F.greatest(-shift, F.lit(0)) + 1, F.size("item")).alias("item"))
-            .groupBy("doc_id", "item_id", "shift").agg(F.first("part").alias("part"), F.first("item").alias("item")))
+    # Where the item's first word would stand in the document. Only these few rows meet the texts again.
+    places = written(seeds(words, "doc_id", "words").join(wanted, "seed")
+                     .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "benchmark-hits")
+    hits = (words.join(places, "doc_id").join(items, "item_id")
+            .select("doc_id", "item_id", "shift",
+                    F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.size("item")).alias("part"),
+                    F.slice("item", F.greatest(-F.col("shift"), F.lit(0)) + 1, F.size("item")).alias("item")))
     return (hits.select("doc_id", "item_id", "shift", best_overlap(F.col("part"), F.col("item")).alias("o"))
             .where(F.col("o.score") >= LEAST_WORDS)
             .select("doc_id", "item_id", (F.greatest("shift", F.lit(0)) + F.col("o.first")).cast("long").alias("first_word"),
@@ -73,4 +79,4 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` less the documents that overlap a benchmark item. All other rows, also without a ``doc_id``, stay as they are."""
     leaks = benchmark_overlaps(docs, benchmark, doc_id, text).select(F.col("doc_id").alias("_leak_id")).distinct()
-    return docs.join(leaks, docs[doc_id] == F.col("_leak_id"), "left_anti")
+    return docs.join(leaks, docs[doc_id] == leaks["_leak_id"], "left_anti")

@@ -46,10 +46,12 @@ SPAN_TYPE = "array<struct<start int, end int, lang string>>"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``scores``: log probability of each hashed letter group by language; ``scripts``: 0 or a bar, by script and language."""
+    """``scores``: log probability of each hashed letter group by language; ``scripts``: 0 or a bar, by script and language;
+    ``foreign``: the scripts that no language uses, whose words say nothing."""
     langs: tuple[str, ...]
     scores: np.ndarray
     scripts: np.ndarray
+    foreign: np.ndarray
 
 
 @functools.cache
@@ -116,8 +118,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
         scripts[k] += np.frombuffer(r["scripts"], np.int64)
     logs = np.log((grams + 0.3) / (grams.sum(axis=2, keepdims=True) + 0.3 * 4096))
     used = scripts >= 0.01 * np.maximum(scripts.sum(axis=1, keepdims=True), 1)
-    bars = np.where(used | ~used.any(axis=0), 0.0, NOT_THIS_SCRIPT)
-    return LanguageModel(langs, np.ascontiguousarray(logs.transpose(1, 2, 0), np.float32), np.ascontiguousarray(bars.T, np.float32))
+    bars = np.where(used, 0.0, NOT_THIS_SCRIPT)
+    return LanguageModel(langs, np.ascontiguousarray(logs.transpose(1, 2, 0), np.float32), np.ascontiguousarray(bars.T, np.float32), ~used.any(axis=0))
 
 
 def best_path(scores: np.ndarray, first: np.ndarray, length: np.ndarray, penalty: float) -> np.ndarray:
@@ -159,7 +161,8 @@ def label_texts(model: LanguageModel, texts: list[str], penalty: float) -> list[
     places = np.flatnonzero(within)
     by_place = model.scores[0][pair[places]] + model.scores[1][triple[places]]
     words = np.add.reduceat(by_place, np.searchsorted(places, starts), axis=0)
-    words += model.scripts[_letters()[1][codes[starts]]]
+    script = _letters()[1][codes[starts]]
+    words = np.where(model.foreign[script][:, None], 0, words + model.scripts[script])
     first = np.searchsorted(starts, offsets)
     length = np.diff(first)
     path = best_path(words, first[:-1], length, penalty)

@@ -16,20 +16,20 @@ from xxhash import xxh64_intdigest
 
 from cartwheel.llm.tables import written
 
-LINES_PER_CHUNK = 2
 LEAST_LINES = 2
 
 
 def chunk_ends(lines: list[str]) -> list[int]:
-    """Line numbers after which a chunk ends, by a hash rolling over two lines; the last is the number of lines."""
-    hashes = [xxh64_intdigest(line) & 0xFFFFFFFF for line in lines]
-    rolled = [a * 31 + b for a, b in zip([0, *hashes], hashes)]
-    ends, start = [], 0
-    for i, value in enumerate(rolled, 1):
-        if i - start >= LEAST_LINES and (value * 0x9E3779B1 >> 13) % LINES_PER_CHUNK == 0:
-            ends.append(i)
-            start = i
-    return ends if start == len(lines) else [*ends, len(lines)]
+    """Line numbers after which a chunk ends; the last is the number of lines.
+
+    A chunk ends where a hash that rolls over two lines is smaller than at the
+    lines before and after. That depends on four lines only, so a passage is cut alike
+    everywhere but at its edges, and happens once in three lines on average, never twice in a row.
+    """
+    hashes = [xxh64_intdigest(line) >> 1 for line in lines]
+    rolled = [(31 * a + b) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF for a, b in zip([0, *hashes], hashes)]
+    ends = [i + 1 for i in range(1, len(lines) - 1) if rolled[i - 1] > rolled[i] < rolled[i + 1]]
+    return [*ends, len(lines)]
 
 
 def multi_line_chunks(text: str) -> Iterator[tuple[int, int, str]]:
@@ -80,11 +80,12 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     """
     removed = repeated_chunks(docs, doc_id, text).select(
         F.col("doc_id").alias("_removed_id"), F.col("print").alias("_removed_print"), F.col("removed").alias("_removed"))
-    joined = docs.join(removed, (docs[doc_id] == F.col("_removed_id")) & (F.xxhash64(docs[text]) == F.col("_removed_print")), "left")
+    ranges = removed["_removed"]
+    joined = docs.join(removed, (docs[doc_id] == removed["_removed_id"]) & (F.xxhash64(docs[text]) == removed["_removed_print"]), "left")
     kept = F.filter(F.split(docs[text], "\n", -1),
-                    lambda line, i: ~F.exists("_removed", lambda r: (i >= r["start"]) & (i < r["stop"])))
-    columns = [F.when(F.col("_removed").isNull(), docs[c]).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else docs[c]
+                    lambda line, i: ~F.exists(ranges, lambda r: (i >= r["start"]) & (i < r["stop"])))
+    columns = [F.when(ranges.isNull(), docs[c]).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else docs[c]
                for c in docs.columns]
     if removed_lines:
-        columns.append(F.coalesce(F.aggregate("_removed", F.lit(0), lambda n, r: n + r["stop"] - r["start"]), F.lit(0)).cast("long").alias(removed_lines))
+        columns.append(F.coalesce(F.aggregate(ranges, F.lit(0), lambda n, r: n + r["stop"] - r["start"]), F.lit(0)).cast("long").alias(removed_lines))
     return joined.select(*columns)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.tokens import ID_TYPE, by_size, encoder
 
-KEYS_PER_BUCKET = 16_384
+KEYS_PER_BUCKET = 4096
 IDS_PER_FILE = 1 << 26
 #: Ids that lie together are read by one task, so that it reads a file from front to back.
 IDS_PER_READ = 1 << 22

@@ -22,7 +22,7 @@ from cartwheel.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents whose language cannot be told: those without text or without a letter."""
     found = predict_languages(docs, fit_languages(docs)).where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("_rejected"))
-    return docs.join(found, docs["doc_id"] == F.col("_rejected"), "left_anti")
+    return docs.join(found, docs["doc_id"] == found["_rejected"], "left_anti")
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def one_of_each_family(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group."""
     kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == F.col("_kept"), "left_semi")
+    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
