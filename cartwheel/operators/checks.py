@@ -11,9 +11,10 @@ from cartwheel.schemas import EVENT_COLUMNS
 
 
 def batch_time(path):
-    """Time stamped in a name of the exact form enriched_carts_YYYYMMDD_HHMMSS.json, else NULL."""
+    """Time stamped in a name of the exact form enriched_carts_YYYYMMDD_HHMMSS.json; NULL for other names and impossible times."""
     stamp = F.regexp_extract(file_name(path), BATCH_TIME_REGEX, 1)
-    return F.when(stamp != F.lit(""), F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd_HHmmss")))
+    written_out = F.regexp_replace(stamp, r"(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)", "$1-$2-$3 $4:$5:$6")
+    return written_out.try_cast("timestamp_ntz")
 
 
 def landed_batch_validation(landed: DataFrame) -> DataFrame:

@@ -101,13 +101,16 @@ def cart_rollup(carts: DataFrame, products: DataFrame, carry: tuple[str, ...] =
     )
 
 
-def user_profiles(carts: DataFrame, users: DataFrame) -> DataFrame:
-    """Each cart with its shopper's name, age and gender; unknown or missing users are 'Unknown'."""
+def user_profiles(carts: DataFrame, users: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Each cart with its shopper's name, age and gender; unknown or missing users are 'Unknown'.
+
+    ``keys``: the carts' ``userId`` values, where they can be read without working out ``carts``.
+    """
     profiles = users.select(
         F.col("id").alias("u_id"),
         F.concat_ws(" ", F.col("firstName"), F.col("lastName")).alias("u_name"),
         F.col("age").alias("u_age"), F.col("gender").alias("u_gender"), F.lit(True).alias("u_matched"))
-    joined = lookup_join(carts, profiles, "userId", "u_id", "left", salt_seed=F.xxhash64("id"))
+    joined = lookup_join(carts, profiles, "userId", "u_id", "left", salt_seed=F.xxhash64("id"), keys=keys)
     matched = F.coalesce(F.col("u_matched"), F.lit(False))
     return joined.select(
         "*",
@@ -151,7 +154,7 @@ def enrich_carts(carts: DataFrame, products: DataFrame, users: DataFrame, sessio
             F.lit(None).cast("int").alias("session_duration_minutes"),
             F.lit(None).cast("boolean").alias("abandoned"), F.lit(None).cast("string").alias("abandonment_reason"),
             F.lit(None).cast("timestamp_ntz").alias("s_event_timestamp"))
-    profiled = user_profiles(valued, users)
+    profiled = user_profiles(valued, users, keys=carts.select("userId"))
     fallback = ntz(now.replace(microsecond=0))
     out = profiled.select(
         F.col("id").alias("cart_id"), F.col("userId").alias("user_id"),

@@ -22,6 +22,12 @@ NUMERIC = ["cart_value_d", "product_count_d", "total_products_d", "total_quantit
            "minutes_d", "minutes_missing", "age_d", "age_missing", "registered", "hour_d", "weekend"]
 
 
+# Session minutes have a weight of their own up to this many; longer sessions share one.
+MINUTES_BANDS = 60
+# Ages above this are taken for typing errors and count as this age.
+HIGHEST_AGE = 120
+
+
 def features(cleaned: DataFrame) -> DataFrame:
     minutes = F.col("session_duration_minutes")
     return cleaned.select(
@@ -32,7 +38,7 @@ def features(cleaned: DataFrame) -> DataFrame:
         F.col("cart_size_category").alias("size"),
         F.col("category_group").alias("group"),
         F.when(minutes.isNull(), F.lit("none")).otherwise(
-            F.least(minutes, F.lit(60)).cast("string")).alias("minutes_band"),
+            F.least(minutes, F.lit(MINUTES_BANDS)).cast("string")).alias("minutes_band"),
         F.col("cart_value").cast("double").alias("cart_value_d"),
         F.coalesce(F.col("product_count"), F.lit(0)).cast("double").alias("product_count_d"),
         F.coalesce(F.col("total_products"), F.lit(0)).cast("double").alias("total_products_d"),
@@ -40,7 +46,7 @@ def features(cleaned: DataFrame) -> DataFrame:
         F.coalesce(F.col("avg_product_price"), F.lit(0)).cast("double").alias("avg_price_d"),
         F.coalesce(minutes, F.lit(0)).cast("double").alias("minutes_d"),
         minutes.isNull().cast("double").alias("minutes_missing"),
-        F.coalesce(F.least(F.col("user_age"), F.lit(120)), F.lit(0)).cast("double").alias("age_d"),
+        F.coalesce(F.least(F.col("user_age"), F.lit(HIGHEST_AGE)), F.lit(0)).cast("double").alias("age_d"),
         F.col("user_age").isNull().cast("double").alias("age_missing"),
         F.col("is_registered_user").cast("double").alias("registered"),
         F.col("transaction_hour").cast("double").alias("hour_d"),
@@ -55,7 +61,7 @@ def propensity_pipeline() -> Pipeline:
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORICAL], outputCol="features",
                                 handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001,
                             standardization=True)
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 

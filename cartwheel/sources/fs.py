@@ -6,6 +6,7 @@ code works on local disk, HDFS and object stores.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -43,13 +44,14 @@ class HadoopFS:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if self.exists(p):
-            self._fs.delete(self._path(tmp), False)
-            return False
-        ok = bool(self._fs.rename(self._path(tmp), self._path(p)))
-        if not ok:
+        try:
+            self._move(tmp, p)
+            return True
+        except Py4JJavaError as error:
             self._fs.delete(self._path(tmp), False)
-        return ok
+            if "FileAlreadyExists" in str(error.java_exception):
+                return False
+            raise
 
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self._path(p))
@@ -63,14 +65,22 @@ class HadoopFS:
 
     def replace_file(self, src: str, dst: str) -> None:
         """Move ``src`` to ``dst``, replacing a file already at ``dst`` in one rename."""
+        self._move(src, dst, replace=True)
+
+    def _move(self, src: str, dst: str, replace: bool = False) -> None:
+        """Rename a file; fails if ``dst`` exists, unless it is to be replaced."""
         jvm = self._jvm
         dst_path = self._path(dst)
         context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst_path.toUri(), self._conf)
         option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
         options = self._gateway.new_array(option, 1)
-        options[0] = option.OVERWRITE
+        options[0] = option.OVERWRITE if replace else option.NONE
         context.rename(self._path(src), dst_path, options)
 
+    def size(self, p: str) -> int:
+        """Bytes of a file, or of all files below a folder."""
+        return int(self._fs.getContentSummary(self._path(p)).getLength())
+
     def write_text(self, p: str, text: str) -> None:
         out = self._fs.create(self._path(p), True)
         try:

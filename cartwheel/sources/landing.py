@@ -4,15 +4,15 @@ A batch file is one indented-or-not JSON array of 19-field cart events named
 ``enriched_carts_YYYYMMDD_HHMMSS*.json``. The loader walks the landing tree
 recursively, keeps only names that match that pattern and parses with a fixed
 schema. Each file is parsed whole by one task, so parallelism comes from the
-number of files; the writer therefore emits one bounded array per task.
+number of files; the writer therefore bounds the records of a file.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +23,9 @@ from cartwheel.sources.fs import HadoopFS
 
 # Six fractional digits keep microseconds through a write and read.
 NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# About 25 MB of JSON, which one task later parses whole.
+RECORDS_PER_FILE = 50_000
+RENAMES_AT_ONCE = 16
 
 
 def read_cart_files(spark: SparkSession, landing: str, mode: str = "FAILFAST") -> DataFrame:
@@ -62,59 +65,42 @@ def staged_from_landed(landed: DataFrame, now: dt.datetime) -> DataFrame:
     return stage_events(landed_batch_rows(landed), now)
 
 
-def _frame_arrays(batches):
-    """Frame one task's JSON records as a single JSON array, one record per line."""
-    first = True
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        prefix = pd.Series([","] * len(pdf), index=pdf.index)
-        if first:
-            prefix.iloc[0] = "["
-            first = False
-        yield pd.DataFrame({"value": prefix + pdf["j"]})
-    yield pd.DataFrame({"value": ["[]" if first else "]"]})
-
-
 def batch_stamp(now: dt.datetime) -> str:
     return now.strftime("%Y%m%d_%H%M%S")
 
 
-def write_cart_batch(df: DataFrame, landing: str, now: dt.datetime) -> str:
+def write_cart_batch(df: DataFrame, landing: str, now: dt.datetime, records_per_file: int = RECORDS_PER_FILE) -> str:
     """Write events as the batch ``enriched_carts_<stamp>``; returns the batch folder.
 
-    Each task writes one JSON array file, named
-    ``enriched_carts_<stamp>-NNNNN.json`` in ``<landing>/batch_<stamp>``.
+    Each file is one JSON array of at most ``records_per_file`` records, named
+    ``enriched_carts_<stamp>-<write>-NNNNN.json`` in ``<landing>/batch_<stamp>``.
     The parts are written to a hidden scratch folder first (the loader skips
-    names starting with a dot) and then renamed into the batch folder, each
-    replacing a file of the same name. Files of an earlier batch with the
-    same stamp that the new batch does not replace are overwritten with an
+    names starting with a dot) and then renamed into the batch folder. A batch
+    that is written again gets new names, which a stream that has read the
+    earlier ones takes for new files; the earlier files are overwritten with an
     empty array, so the batch is replaced as a whole and nothing is deleted.
     """
-    spark = df.sparkSession
-    stamp = batch_stamp(now)
+    stamp, write = batch_stamp(now), uuid.uuid4().hex
     root = landing.rstrip("/")
-    folder = f"{root}/batch_{stamp}"
-    scratch = f"{root}/.batch_{stamp}-{uuid.uuid4().hex}"
-    records = typed_events(df).select(
-        F.to_json(F.struct(*[F.col(c) for c in EVENT_COLUMNS]),
-                  {"timestampNTZFormat": NTZ_FORMAT, "ignoreNullFields": "false"}).alias("j"))
-    framed = records.mapInPandas(_frame_arrays, "value string")
-    framed.write.mode("errorifexists").text(scratch)
-    fs = HadoopFS(spark, scratch)
-    parts = sorted(p for p in fs.list_files(scratch) if p.rsplit("/", 1)[-1].startswith("part-"))
+    folder, scratch = f"{root}/batch_{stamp}", f"{root}/.batch_{stamp}-{write}"
+    # Row numbers of one task are consecutive, and those of two tasks lie far apart.
+    chunk = F.floor(F.monotonically_increasing_id() / records_per_file)
+    arrays = (typed_events(df).withColumn("chunk", chunk).groupBy("chunk")
+              .agg(F.collect_list(F.struct(*EVENT_COLUMNS)).alias("records"))
+              .select(F.to_json("records", {"timestampNTZFormat": NTZ_FORMAT, "ignoreNullFields": "false"}).alias("value")))
+    arrays.write.mode("errorifexists").option("maxRecordsPerFile", 1).text(scratch)
+    fs = HadoopFS(df.sparkSession, scratch)
     fs.mkdirs(folder)
     prefix = f"enriched_carts_{stamp}"
-    earlier = {p.rsplit("/", 1)[-1] for p in fs.list_files(folder)}
-    written = set()
-    for i, part in enumerate(parts):
-        name = f"{prefix}-{i:05d}.json"
-        fs.replace_file(part, f"{folder}/{name}")
-        written.add(name)
-    for name in sorted(earlier - written):
-        if name.startswith(prefix) and name.endswith(".json"):
-            empty = f"{scratch}/{name}.empty"
-            fs.write_text(empty, "[]")
-            fs.replace_file(empty, f"{folder}/{name}")
+    earlier = [p for p in fs.list_names(folder) if p.startswith(prefix) and p.endswith(".json")]
+    parts = sorted(p for p in fs.list_files(scratch) if p.rsplit("/", 1)[-1].startswith("part-"))
+
+    def empty(name: str) -> None:
+        fs.write_text(f"{scratch}/{name}", "[]")
+        fs.replace_file(f"{scratch}/{name}", f"{folder}/{name}")
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda part: fs.rename(part[1], f"{folder}/{prefix}-{write[:8]}-{part[0]:05d}.json"), enumerate(parts)))
+        list(pool.map(empty, earlier))
     fs.delete_own(scratch)
     return folder

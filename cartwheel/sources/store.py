@@ -34,6 +34,8 @@ from cartwheel.sources.fs import HadoopFS
 MANIFESTS = "_manifests"
 # Tables written bucketed, with their bucket column.
 BUCKETED = {"main_cart_events": "cart_id"}
+# Parquet bytes that a bucket should hold; one task reads a bucket.
+BUCKET_BYTES = 256 << 20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -125,12 +127,16 @@ class TableStore:
         return path, bucket
 
     def bucket_spec(self, name: str) -> dict:
-        """The table's bucket spec; a table's first bucketed version takes the session's shuffle width."""
+        """The bucket spec of the table's next version.
+
+        A first bucketed version takes the session's shuffle width. The number of
+        buckets then stays, so that upserts need not shuffle the table, until the stored
+        buckets hold over twice ``BUCKET_BYTES`` on average.
+        """
         entry = self.snapshot()["tables"].get(name, {})
-        if entry.get("bucket"):
-            return entry["bucket"]
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        return {"column": BUCKETED[name], "buckets": n}
+        n = entry.get("bucket", {}).get("buckets") or int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        wanted = sum(map(self.fs.size, entry.get("paths", []))) // BUCKET_BYTES
+        return {"column": BUCKETED[name], "buckets": wanted if wanted > 2 * n else n}
 
     def entry_for(self, name: str, path: str) -> dict:
         """A one-folder table entry, carrying the bucket spec for bucketed tables."""

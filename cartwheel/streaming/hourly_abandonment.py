@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.sources.store import TableStore
-from cartwheel.streaming.source import applied, landed_stream, run
+from cartwheel.streaming.source import applied, landed_stream, mark_key, run
 
 KEYS = ["event_date", "event_hour"]
 
@@ -31,17 +31,18 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 def hourly_abandonment_stream(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
                               table: str = "hourly_abandonment", max_files_per_trigger: int | None = None,
                               once: bool = True):
-    key = f"{table}:batch"
-
     def merge_hours(updated: DataFrame, batch_id: int) -> None:
+        key = mark_key(spark, checkpoint, f"{table}:batch")
         if applied(store, key, batch_id):
             return
-        if store.has(table):
-            kept = store.read(table).join(updated.select(*KEYS), KEYS, "left_anti")
-            result = kept.unionByName(updated)
-        else:
+        updated.persist()  # read twice below; each reading would run the stateful aggregation again
+        try:
             result = updated
-        store.replace({table: result}, marks={key: batch_id})
+            if store.has(table):
+                result = store.read(table).join(updated.select(*KEYS), KEYS, "left_anti").unionByName(updated)
+            store.replace({table: result}, marks={key: batch_id})
+        finally:
+            updated.unpersist()
 
     counts = hourly_counts(landed_stream(spark, landing, max_files_per_trigger))
     writer = (counts.writeStream.outputMode("update").foreachBatch(merge_hours)

@@ -4,7 +4,8 @@ Each micro-batch of new files is staged, merged into main with the recency
 guard (an older late version never replaces a newer stored one), and the
 reporting tables are rebuilt; both steps publish with the micro-batch id as
 a mark in the table store. ``foreachBatch`` is at-least-once, so a replayed
-batch finds its mark and is skipped: every file is applied exactly once, and
+batch finds its mark and is skipped: every file is applied exactly once for
+each checkpoint, a new checkpoint applies all files again without harm, and
 because the guard makes the merge order-independent, any grouping of files
 into micro-batches reaches the same cart contents. No watermark is set, so
 late corrections are never dropped.
@@ -18,7 +19,7 @@ from cartwheel.plans.hourly import refresh_step, upsert_step
 from cartwheel.session import wall_clock
 from cartwheel.sources.landing import stage_events
 from cartwheel.sources.store import TableStore
-from cartwheel.streaming.source import applied, landed_stream, run
+from cartwheel.streaming.source import applied, landed_stream, mark_key, run
 
 
 # New files taken into one micro-batch at most, so a large backlog is worked off in bounded steps.
@@ -33,10 +34,9 @@ def ingest_stream(spark: SparkSession, landing: str, store: TableStore, checkpoi
     With ``once`` every file available now is applied and the call returns;
     otherwise the query keeps running with an hourly trigger.
     """
-    upsert_key, refresh_key = f"{name}:upsert", f"{name}:refresh"
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         now = wall_clock()
+        upsert_key, refresh_key = (mark_key(spark, checkpoint, f"{name}:{step}") for step in ("upsert", "refresh"))
         if not applied(store, upsert_key, batch_id):
             upsert_step(store, now, guarded=True, staging=stage_events(batch, now), marks={upsert_key: batch_id})
         if refresh and not applied(store, refresh_key, batch_id):

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.rules import BATCH_FILE_GLOB
 from cartwheel.schemas import EVENT
+from cartwheel.sources.fs import HadoopFS
 from cartwheel.sources.store import TableStore
 
 
 def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
                   with_file: bool = False) -> DataFrame:
-    """New matching batch files under ``landing`` (any depth) as they arrive; each file is read whole."""
+    """New matching batch files under ``landing`` (any depth) as they arrive, however old; each file is read whole."""
     reader = (spark.readStream.schema(EVENT)
               .option("multiLine", True)
               .option("recursiveFileLookup", True)
               .option("pathGlobFilter", BATCH_FILE_GLOB)
+              .option("maxFileAge", "36500d")  # by default a file a week older than the newest is never read
               .option("mode", "FAILFAST"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -34,10 +38,17 @@ def root_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toUri().getPath().rstrip("/")
 
 
-def relative_file(file_uri, root: str):
-    """The part of a file URI below ``root`` (a path from ``root_path``)."""
+def relative_file(file_uri: str, root: str) -> Column:
+    """The part of a file URI in column ``file_uri`` below ``root`` (a path from ``root_path``)."""
     marker = root + "/"
-    return F.expr(f"substring({file_uri}, instr({file_uri}, '{marker}') + {len(marker)})")
+    path = F.url_decode(F.replace(F.col(file_uri), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.locate(marker, path) + len(marker))
+
+
+def mark_key(spark: SparkSession, checkpoint: str, name: str) -> str:
+    """Where the store marks the micro-batches of a stream: their ids start again with every new checkpoint."""
+    query = json.loads(HadoopFS(spark, checkpoint).read_text(f"{checkpoint.rstrip('/')}/metadata"))
+    return f"{name}:{query['id']}"
 
 
 def applied(store: TableStore, key: str, batch_id: int) -> bool:

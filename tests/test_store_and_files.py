@@ -6,7 +6,9 @@ import os
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartwheel.operators.checks import batch_time
 from cartwheel.plans import hourly
 from cartwheel.schemas import EVENT, EVENT_COLUMNS, TABLES
 from cartwheel.session import work_folder
@@ -112,3 +114,39 @@ def test_typed_events_fills_absent_fields(spark):
     df = spark.createDataFrame([(1, "x")], "cart_id long, noise string")
     out = typed_events(df)
     assert out.columns == EVENT_COLUMNS and out.first()["cart_value"] is None
+
+
+def test_files_hold_a_bounded_number_of_records(spark):
+    landing = work_folder(spark, "bounded-batch")
+    df = typed_events(spark.range(25).select(F.col("id").alias("cart_id"))).repartition(2)
+    folder = write_cart_batch(df, landing, NOW, records_per_file=4)
+    sizes = read_cart_files(spark, folder).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in sizes) == 25 and max(r["count"] for r in sizes) == 4
+
+
+def test_impossible_batch_times_are_null(spark):
+    names = spark.createDataFrame([("a/enriched_carts_20251399_256199.json",), ("a/enriched_carts_20250305_060837.json",), ("data.json",)], "f string")
+    assert [r[0] for r in names.select(batch_time("f")).collect()] == [None, dt.datetime(2025, 3, 5, 6, 8, 37), None]
+
+
+def test_only_one_of_two_writers_gets_a_version(spark):
+    root = work_folder(spark, "two-writers")
+    one, other = TableStore(spark, root), TableStore(spark, root)
+    base = one.snapshot()
+    one.publish({}, {"writer": "one"}, base)
+    with pytest.raises(ConcurrentWriteError):
+        other.publish({}, {"writer": "other"}, base)
+    assert one.mark("writer") == "one"
+
+
+def test_main_table_gets_more_buckets_when_it_has_grown(spark, sf001, monkeypatch):
+    store = TableStore(spark, work_folder(spark, "buckets"))
+    main = spark.read.parquet(f"{sf001}/main_cart_events.parquet")
+    store.replace({"main_cart_events": main})
+    before = store.snapshot()["tables"]["main_cart_events"]["bucket"]["buckets"]
+    store.replace({"main_cart_events": store.read("main_cart_events")})
+    assert store.snapshot()["tables"]["main_cart_events"]["bucket"]["buckets"] == before
+    monkeypatch.setattr("cartwheel.sources.store.BUCKET_BYTES", 10_000)
+    store.replace({"main_cart_events": store.read("main_cart_events")})
+    assert store.snapshot()["tables"]["main_cart_events"]["bucket"]["buckets"] > 2 * before
+    assert store.read("main_cart_events").count() == main.count()

@@ -1,15 +1,20 @@
 """The ingest stream on made-up batch files: restarts apply each file once and the guard ignores file order."""
 
 import datetime as dt
+import os
+import tempfile
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators.merge import guarded_upsert, latest_per_cart
 from cartwheel.schemas import EVENT, EVENT_COLUMNS, MAIN
 from cartwheel.session import work_folder
-from cartwheel.sources.landing import write_cart_batch
+from cartwheel.sources.landing import read_cart_files, write_cart_batch
 from cartwheel.sources.store import TableStore
+from cartwheel.streaming.file_summaries import file_summary_stream
+from cartwheel.streaming.hourly_abandonment import hourly_abandonment_stream
 from cartwheel.streaming.ingest import ingest_stream
 
 T0 = dt.datetime(2025, 3, 1)
@@ -52,3 +57,57 @@ def test_ingest_restart_matches_one_guarded_merge(spark):
     assert first[1] == T0 and first[9] == T0
     assert final.filter(F.col("last_updated_at") < F.col("first_loaded_at")).count() == 0
     assert store.has("Daily_Summary") and store.read("pipeline_run_log").count() >= 4
+
+
+def _ingested(spark, landing, root, checkpoint):
+    store = TableStore(spark, f"{root}/ingest-store")
+    if not store.has("main_cart_events"):
+        store.replace({"main_cart_events": spark.createDataFrame([], MAIN)})
+    ingest_stream(spark, landing, store, checkpoint, refresh=False)
+    return sorted((r["cart_id"], r["session_duration_minutes"]) for r in store.read("main_cart_events").collect())
+
+
+def _hours(spark, landing, root, checkpoint):
+    store = TableStore(spark, f"{root}/hours-store")
+    hourly_abandonment_stream(spark, landing, store, checkpoint)
+    return sorted((r["event_hour"], r["events"]) for r in store.read("hourly_abandonment").collect())
+
+
+def _summaries(spark, landing, root, checkpoint):
+    store = TableStore(spark, f"{root}/files-store")
+    file_summary_stream(spark, landing, store, checkpoint)
+    found = store.read("batch_file_summaries").collect()
+    assert len({r["source_file"] for r in found}) == len(found)
+    assert all(r["source_file"].startswith("batch_2025030") for r in found)
+    return sorted(r["total_rows"] for r in found)
+
+
+@pytest.mark.parametrize("read, first, second, third", [
+    (_ingested, [(1, 5)], [(1, 5), (2, 6)], [(1, 5), (2, 6), (3, 7)]),
+    (_hours, [(1, 1)], [(1, 1), (2, 1)], [(1, 1), (2, 1), (3, 1)]),
+    (_summaries, [1], [1, 1], [1, 1, 1]),
+])
+def test_streams_read_every_file(spark, read, first, second, third):
+    # Made-up carts; the landing path has a space in it.
+    root = tempfile.mkdtemp(prefix="cartwheel streams-", dir="/tmp")
+    landing = f"{root}/landed files"
+    land = lambda day, *carts: write_cart_batch(spark.createDataFrame([_event(c, c, c + 4) for c in carts], EVENT), landing, dt.datetime(2025, 3, day))
+    land(1, 1)
+    assert read(spark, landing, root, f"{root}/one") == first
+    old = land(2, 2)
+    for name in os.listdir(old):  # landed late, with the time at which it was made weeks before
+        os.utime(f"{old}/{name}", (1_000_000_000, 1_000_000_000))
+    assert read(spark, landing, root, f"{root}/one") == second
+    land(3, 3)
+    assert read(spark, landing, root, f"{root}/two") == third  # a new checkpoint numbers its batches from 0 again
+
+
+def test_a_batch_landed_again_reaches_main(spark):
+    # Made-up carts: the second writing of the batch adds the cart that the first one lacked.
+    root = tempfile.mkdtemp(prefix="cartwheel-again-", dir="/tmp")
+    landing, stamp = f"{root}/landing", dt.datetime(2025, 3, 1)
+    write_cart_batch(spark.createDataFrame([_event(1, 1, 5)], EVENT), landing, stamp)
+    assert _ingested(spark, landing, root, f"{root}/one") == [(1, 5)]
+    write_cart_batch(spark.createDataFrame([_event(1, 1, 5), _event(2, 2, 6)], EVENT), landing, stamp)
+    assert _ingested(spark, landing, root, f"{root}/one") == [(1, 5), (2, 6)]
+    assert read_cart_files(spark, landing).count() == 2
