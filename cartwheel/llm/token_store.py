@@ -38,10 +38,10 @@ def id_type(bytes_per_id: int) -> np.dtype:
 
 
 def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text",
-              bytes_per_id: int = 2, ordinary: bool = False) -> DataFrame:
+              bytes_per_id: int = 2, ordinary: bool = False, in_order: bool = True) -> DataFrame:
     """Writes the flat id files of a store and its ``documents`` table, which is returned.
 
-    Documents are sorted by key; each is followed by ``end_id``, and a null text is empty.
+    Documents are sorted by key, or with ``in_order`` off written where they are read, without a shuffle; each is followed by ``end_id``, and a null text is empty.
     The table has ``doc_id``, ``file``, ``document`` (its number in the file), ``place`` (ids of
     the file before it) and ``n_ids``. ``ordinary``: see ``TextEncoder``. Repeated and null keys keep all their rows.
     """
@@ -76,9 +76,10 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc_id:
                 out.close()
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    order = ["doc_id", F.crc32("text")]  # a repeated key can then be spread over several tasks
-    (rows.repartitionByRange(*order).sortWithinPartitions(*order)
-     .mapInPandas(write, "doc_id long, file string, document long, place long, n_ids long")
+    if in_order:
+        order = ["doc_id", F.crc32("text")]  # a repeated key can then be spread over several tasks
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    (rows.mapInPandas(write, "doc_id long, file string, document long, place long, n_ids long")
      .write.parquet(f"{folder}/documents"))
     return spark.read.parquet(f"{folder}/documents")
 

@@ -72,7 +72,7 @@ def test_scan_joins_documents_across_blocks(spark):
 
 def test_scan_counts_what_the_writer_wrote(spark, make_docs, odd_rows, byte_tokenizer):
     folder = work_folder(spark, "test-flat")
-    placed = write_ids(make_docs(odd_rows), folder, byte_tokenizer, 50256, ordinary=True)
+    placed = write_ids(make_docs(odd_rows), folder, byte_tokenizer, 50256, ordinary=True, in_order=False)
     counted = scan_documents(placed.select("file"), f"{folder}/ids", 50256, block_ids=1000)
     assert Counter(map(tuple, counted.collect())) == Counter(
         (r["file"], r["document"], r["place"], r["n_ids"]) for r in placed.collect())
