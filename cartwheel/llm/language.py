@@ -88,11 +88,12 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
     """A model of the languages named in ``lang``, fitted on a sample of about ``sample_rows`` rows.
 
     Rows with a null text or label are left out. The sample is chosen by the
-    text's hash, so the same rows give the same model. With no labelled rows the model knows no language.
+    text's hash, so the same rows give the same model, and holds each text once, however many copies there are.
+    With no labelled rows the model knows no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     share = min(1.0, sample_rows / max(1, labelled.where(F.col(lang).isNotNull()).count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).repartition(8)
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 60)) < int(share * (1 << 60))).distinct().repartition(8)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, tuple[np.ndarray, np.ndarray]] = {}
