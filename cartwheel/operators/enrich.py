@@ -129,6 +129,28 @@ def risk_scores(carts: DataFrame, products: DataFrame, sessions: DataFrame) -> D
                                                      F.col("device_type")).alias("risk"))
 
 
+def product_losses(carts: DataFrame, products: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per catalog product: carts, units and revenue, and how much of each shoppers left behind; largest loss first.
+
+    Units are added up before the catalog is joined, as every unit of a
+    product has the same price, so a best-selling product is one row there. Carts without a session count as completed.
+    """
+    left = sessions.where("abandoned").select(F.col("cart_id").alias("s_cart_id"), F.lit(True).alias("left"))
+    in_cart = (cart_lines(carts, keep_empty=False).groupBy("cart_id", "product_id").agg(F.sum("quantity").alias("units"))
+               .join(left, F.col("cart_id") == F.col("s_cart_id"), "left"))
+    abandoned = F.col("left").isNotNull()
+    sold = in_cart.groupBy("product_id").agg(
+        F.count("*").alias("carts"), F.count_if(abandoned).alias("abandoned_carts"), F.sum("units").alias("units"),
+        F.sum(F.when(abandoned, F.col("units")).otherwise(0)).alias("abandoned_units"))
+    priced = products.select(F.col("id"), "title", "category", discounted_price(F.col("price"), F.col("discountPercentage"))
+                             .cast("decimal(18,6)").alias("unit_price"))
+    money = lambda units: F.round(F.col("unit_price") * units.cast("decimal(19,0)"), 2).cast("decimal(28,2)")
+    return (sold.join(priced, F.col("product_id") == F.col("id"))
+            .select("product_id", "title", "category", "carts", "abandoned_carts", "units", "abandoned_units",
+                    money(F.col("units") - F.col("abandoned_units")).alias("revenue"), money(F.col("abandoned_units")).alias("lost_revenue"))
+            .orderBy(F.desc("lost_revenue"), "product_id"))
+
+
 def enrich_carts(carts: DataFrame, products: DataFrame, users: DataFrame, sessions: DataFrame | None,
                  now: dt.datetime) -> DataFrame:
     """The 19-field cart event of every raw cart, exactly one per cart.

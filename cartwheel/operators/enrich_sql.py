@@ -107,3 +107,13 @@ JOIN rollup r ON r.cart_id = c.id
 JOIN profiles pf ON pf.cart_id = c.id
 LEFT JOIN cart_sessions s ON s.cart_id = c.id"""
 
+PRODUCT_LOSSES_SQL = f"""WITH {_LINES}, {_PRICED},
+sold AS (
+  SELECT p.*, COALESCE(s.abandoned, false) AS gone FROM priced p LEFT JOIN cart_sessions s ON s.cart_id = p.cart_id WHERE p.matched
+)
+SELECT sold.product_id, c.title, c.category, COUNT(DISTINCT cart_id) AS carts, COUNT(DISTINCT cart_id) FILTER (gone) AS abandoned_carts,
+  CAST(SUM(quantity) AS BIGINT) AS units, CAST(COALESCE(SUM(quantity) FILTER (gone), 0) AS BIGINT) AS abandoned_units,
+  CAST(round(COALESCE(SUM(line_total) FILTER (NOT gone), 0), 2) AS DECIMAL(28,2)) AS revenue,
+  CAST(round(COALESCE(SUM(line_total) FILTER (gone), 0), 2) AS DECIMAL(28,2)) AS lost_revenue
+FROM sold JOIN catalog_products c ON c.id = sold.product_id
+GROUP BY sold.product_id, c.title, c.category ORDER BY lost_revenue DESC, product_id"""

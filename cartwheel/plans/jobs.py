@@ -2,7 +2,7 @@
 
 These read the Parquet tables (``raw_carts``, ``catalog_products``,
 ``shop_users``, ``cart_sessions``, ``landed_cart_events``,
-``main_cart_events``, ``etl_run_log``), run one job and return its result
+``main_cart_events``, ``recovery_actions``, ``etl_run_log``), run one job and return its result
 as a DataFrame. Jobs that write tables or files do so in a new folder under
 the session's ``spark.checkpoint.dir``. ``now`` is the run time; the
 default is the as-of time of the March 2025 data set.
@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import approx, checks, enrich, merge, profile, reports, summaries
+from cartwheel.operators import approx, checks, enrich, merge, profile, reports, summaries, timelines
 from cartwheel.operators.clean import clean_carts
 from cartwheel.operators.propensity import abandonment_propensity
 from cartwheel.plans import hourly
@@ -129,6 +129,12 @@ def bootstrap_initial_carts(spark: SparkSession, folder: str, now: dt.datetime =
     return back
 
 
+def product_lost_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products shoppers leave behind, over the current carts."""
+    carts, products, _, sessions = _enrich_inputs(spark, folder)
+    return enrich.product_losses(carts, products, sessions)
+
+
 # -- staging, merge and audit ---------------------------------------------------
 
 def latest_cart_versions(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
@@ -137,8 +143,7 @@ def latest_cart_versions(spark: SparkSession, folder: str, now: dt.datetime = AS
 
 def staging_rejects(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
     """Rows an upsert would not apply, written to a quarantine table beside staging."""
-    staged = typed_events(landed_batch_rows(_landed(spark, folder)), keep=("source_file",))
-    rejects = merge.staging_rejects(staged)
+    rejects = merge.staging_rejects(_staged_with_files(spark, folder))
     store = TableStore(spark, work_folder(spark, "staging"))
     store.replace({"cart_events_rejects": rejects})
     return store.read("cart_events_rejects")
@@ -170,6 +175,20 @@ def cart_id_collisions(spark: SparkSession, folder: str, now: dt.datetime = AS_O
     return merge.cart_id_collisions(_staged(spark, folder, now), _main(spark, folder))
 
 
+def _staged_with_files(spark, folder):
+    return typed_events(landed_batch_rows(_landed(spark, folder)), keep=("source_file",))
+
+
+def cart_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed version of every cart, with the time at which the next one replaced it."""
+    return timelines.cart_version_history(_staged_with_files(spark, folder))
+
+
+def cart_recovery_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Lost revenue of followed-up carts before and after each kind of recovery action."""
+    return timelines.recovery_uplift(read_table(spark, folder, "recovery_actions"), _staged_with_files(spark, folder), _main(spark, folder))
+
+
 def enrich_and_merge_current_carts(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
     """Enrich the current carts and merge them straight into main, without landing a file."""
     store = _store_with_main(spark, folder, "enrich-merge")
@@ -271,6 +290,11 @@ approx_daily_unique_users = _report(approx.approx_daily_unique_users, "Approxima
 cart_value_percentiles = _report(approx.cart_value_percentiles, "Approximate median and p90 cart value per group.")
 
 
+def later_purchase_after_abandonment(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """The shopper's next purchase after each abandoned cart, to tell postponed purchases from lost ones."""
+    return timelines.later_purchases(_cleaned(spark, folder, now))
+
+
 def abandonment_propensity_scores(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
     """Fit the abandonment model on all valid carts, store it, and score every valid cart."""
     return abandonment_propensity(_cleaned(spark, folder, now), work_folder(spark, "propensity-model"))

@@ -12,7 +12,7 @@ from pyspark.sql import Row
 from pyspark.sql import types as T
 
 TABLES = ["catalog_products", "shop_users", "raw_carts", "cart_sessions", "landed_cart_events",
-          "main_cart_events", "etl_run_log"]
+          "main_cart_events", "recovery_actions", "etl_run_log"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cartwheel.operators import clean_sql, enrich_sql, merge_sql, profile_sql, reports_sql
+from cartwheel.operators import clean_sql, enrich_sql, merge_sql, profile_sql, reports_sql, timelines_sql
 from cartwheel.plans import jobs, jobs_sql
 from oracle import compare, duck
 
@@ -60,6 +60,10 @@ CASES = {
     "device_reason_matrix": (jobs.device_reason_matrix, reports_sql.DEVICE_REASON_MATRIX_SQL, True),
     "landed_batch_validation": (jobs.landed_batch_validation, profile_sql.LANDED_BATCH_VALIDATION_SQL, False),
     "event_rule_violations": (jobs.event_rule_violations, profile_sql.EVENT_RULE_VIOLATIONS_SQL, False),
+    "product_lost_revenue": (jobs.product_lost_revenue, enrich_sql.PRODUCT_LOSSES_SQL, True),
+    "cart_version_history": (jobs.cart_version_history, timelines_sql.CART_VERSION_HISTORY_SQL, False),
+    "later_purchase_after_abandonment": (jobs.later_purchase_after_abandonment, timelines_sql.LATER_PURCHASES_SQL, False),
+    "cart_recovery_uplift": (jobs.cart_recovery_uplift, timelines_sql.RECOVERY_UPLIFT_SQL, False),
     "enrich_and_merge_current_carts": (jobs.enrich_and_merge_current_carts, jobs_sql.ENRICH_AND_MERGE_SQL, False),
 }
 
