@@ -1,7 +1,7 @@
 """Removal of passages of several lines that repeat across documents.
 
-Lines are hashed, and a rolling hash over the last lines decides where a chunk
-ends, so a shared passage is cut the same way whatever stands before it. The
+Lines are hashed, and a rolling hash over two lines decides after which of them a
+chunk may end, so a shared passage is cut the same way whatever stands around it. The
 first copy of a chunk stays where it is; later ones are taken out of their documents.
 """
 
@@ -16,59 +16,77 @@ from xxhash import xxh64_intdigest
 
 from cartwheel.llm.tables import written
 
-LEAST_LINES = 2
 
+def boundaries(hashes: list[int]) -> list[bool]:
+    """Whether a chunk may end with each line: everywhere but where the rolling hash is greater than at both neighbours.
 
-def chunk_ends(lines: list[str]) -> list[int]:
-    """Line numbers after which a chunk ends; the last is the number of lines.
-
-    A chunk ends where a hash that rolls over two lines is smaller than at the
-    lines before and after. That depends on four lines only, so a passage is cut alike
-    everywhere but at its edges, and happens once in three lines on average, never twice in a row.
+    Of two lines in a row at least one is a boundary, whatever stands around
+    them. So two texts that share three lines always share a chunk.
     """
-    hashes = [xxh64_intdigest(line) >> 1 for line in lines]
-    rolled = [(31 * a + b) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF for a, b in zip([0, *hashes], hashes)]
-    ends = [i + 1 for i in range(1, len(lines) - 1) if rolled[i - 1] > rolled[i] < rolled[i + 1]]
-    return [*ends, len(lines)]
+    rolled = [(31 * a + b) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF for a, b in zip(hashes, hashes[1:])]
+    peaks = [a < b > c for a, b, c in zip(rolled, rolled[1:], rolled[2:])]
+    return [False, True, *[not p for p in peaks], True][:len(hashes)]
 
 
 def multi_line_chunks(text: str) -> Iterator[tuple[int, int, str]]:
-    """First line, line after the last, and text of every chunk of at least two lines."""
+    """First line, line after the last, and text of every chunk: from each line to the next boundary after it. Blank lines do not count."""
     lines = text.split("\n")
-    start = 0
-    for stop in chunk_ends(lines):
-        if stop - start >= LEAST_LINES:
-            yield start, stop, "\n".join(lines[start:stop])
-        start = stop
+    filled = [i for i, line in enumerate(lines) if line and not line.isspace()]
+    ends = boundaries([xxh64_intdigest(lines[i]) >> 1 for i in filled])
+    for at, start in enumerate(filled[:-1]):
+        stop = filled[at + 1 if ends[at + 1] else at + 2] + 1
+        yield start, stop, "\n".join(lines[start:stop])
+
+
+def _hash(chunk: str) -> int:
+    return xxh64_intdigest(chunk) - (1 << 63)
 
 
 def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``print`` (a hash of the text) and ``removed``: the line ranges (``start``, ``stop``) that repeat a chunk which stands earlier.
+    """``doc_id``, ``print`` (a hash of the text) and ``removed``: the line ranges (``start``, ``stop``) that repeat chunks which stand earlier.
 
     Earlier is by ``doc_id``, then by line. Chunks with equal hashes are
     compared byte by byte, and stay if any of them differs. Only documents with such ranges have a row.
     """
     def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame([(d, p, a, b, xxh64_intdigest(chunk) - (1 << 63)) for d, p, t in zip(frame["doc_id"], frame["print"], frame["text"])
+            yield pd.DataFrame([(d, p, a, b, _hash(chunk)) for d, p, t in zip(frame["doc_id"], frame["print"], frame["text"])
                                 for a, b, chunk in multi_line_chunks(t)], columns=["doc_id", "print", "start", "stop", "hash"])
 
     def contents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:  # a passage that very many documents share leaves each batch once
-            chunks = {chunk for t in frame["text"] for _, _, chunk in multi_line_chunks(t)}
-            yield pd.DataFrame([(xxh64_intdigest(chunk) - (1 << 63), chunk) for chunk in chunks], columns=["hash", "chunk"])
+            chunks = {"\n".join(lines[r["start"]:r["stop"]]) for t, ranges in zip(frame["text"], frame["ranges"])
+                      for lines in [t.split("\n")] for r in ranges}
+            yield pd.DataFrame([(_hash(chunk), chunk) for chunk in chunks], columns=["hash", "chunk"])
+
+    def joined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            frame["removed"] = [merged_ranges([(r["start"], r["stop"]) for r in ranges]) for ranges in frame["ranges"]]
+            yield frame[["doc_id", "print", "removed"]]
 
     rows = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-            .where("doc_id IS NOT NULL AND text LIKE '%\n%'"))
-    found = written(rows.select("doc_id", F.xxhash64("text").alias("print"), "text")
+            .where("doc_id IS NOT NULL AND text LIKE '%\n%'").withColumn("print", F.xxhash64("text")))
+    found = written(rows.select("doc_id", "print", "text")
                     .mapInPandas(places, "doc_id long, print long, start int, stop int, hash long"), "line-chunks")
     repeated = (found.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
                 .where("n > 1").select("hash", "first"))
-    same = (rows.select("text").mapInPandas(contents, "hash long, chunk string")
-            .join(repeated, "hash")
-            .groupBy("hash").agg(F.first("first").alias("first"), (F.min("chunk") == F.max("chunk")).alias("same")).where("same"))
-    return (found.join(same, "hash").where(F.struct("doc_id", "start") != F.col("first"))
-            .groupBy("doc_id", "print").agg(F.collect_list(F.struct("start", "stop")).alias("removed")))
+    copies = written(found.join(repeated, "hash").withColumn("later", F.struct("doc_id", "start") != F.col("first")).drop("first"), "repeated-chunks")
+    by_text = lambda chunks: chunks.groupBy("doc_id", "print").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+    differing = (rows.join(by_text(copies), ["doc_id", "print"]).select("text", "ranges").mapInPandas(contents, "hash long, chunk string")
+                 .groupBy("hash").agg(F.min("chunk").alias("least"), F.max("chunk").alias("most")).where("least <> most").select("hash"))
+    return by_text(copies.where("later").join(differing, "hash", "left_anti")).mapInPandas(
+        joined, "doc_id long, print long, removed array<struct<start: int, stop: int>>")
+
+
+def merged_ranges(ranges: list[tuple[int, int]]) -> list[dict[str, int]]:
+    """The same lines as ranges that neither overlap nor touch."""
+    out: list[dict[str, int]] = []
+    for start, stop in sorted(ranges):
+        if out and start <= out[-1]["stop"]:
+            out[-1]["stop"] = max(stop, out[-1]["stop"])
+        else:
+            out.append({"start": start, "stop": stop})
+    return out
 
 
 def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed_lines: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from xxhash import xxh64_intdigest
 
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.decontaminate import benchmark_overlaps, without_benchmark_text
-from cartwheel.llm.line_chunks import chunk_ends, without_repeated_passages
+from cartwheel.llm.line_chunks import multi_line_chunks, without_repeated_passages
 from cartwheel.llm.piecewise_hash import likeness, piecewise_hash
 from cartwheel.llm.simhash import fingerprint_links, near_duplicates, shingle_hashes, simhash
 
@@ -76,7 +76,7 @@ def test_repeated_passages_go_but_for_the_first(make_docs):
     assert found[1]["text"] == rows[0][1] and found[1]["gone"] == 0
     for d, text in rows[1:]:
         left = found[d]["text"].split("\n")
-        assert found[d]["gone"] >= 10 and len(left) == len(text.split("\n")) - found[d]["gone"]
+        assert found[d]["gone"] >= 18 and len(left) == len(text.split("\n")) - found[d]["gone"]
         assert [line for line in text.split("\n") if line not in passage] == [line for line in left if line not in passage]
 
 
@@ -91,10 +91,13 @@ def test_line_dedup_of_odd_rows(make_docs, odd_rows):
     assert without_repeated_passages(make_docs([])).count() == 0
 
 
-def test_chunks_have_at_least_two_lines():
-    lines = [str(i * i) for i in range(200)]
-    ends = chunk_ends(lines)
-    assert ends[-1] == 200 and all(b - a >= 2 for a, b in zip(ends, ends[1:-1])) and len(ends) > 40
+def test_texts_that_share_three_lines_share_a_chunk():
+    rng = random.Random(9)
+    passage = [sentence(rng, 5) for _ in range(3)]
+    around = lambda: [sentence(rng, 3) for _ in range(rng.randrange(4))]
+    for _ in range(500):
+        one, other = ({chunk for *_, chunk in multi_line_chunks("\n".join([*around(), *passage, *around()]))} for _ in range(2))
+        assert one & other and all("\n" in chunk for chunk in one | other)
 
 
 def test_benchmark_passages_are_found_with_replaced_words(spark, make_docs, odd_rows):
