@@ -1,7 +1,7 @@
 """Lookup joins that stay fast when the dimension is large or the facts are skewed.
 
 A lookup join attaches at most one dimension row (unique on its key) to each
-fact row. A dimension whose row count is within ``broadcast_rows`` is
+fact row. A dimension that takes at most ``broadcast_bytes`` is
 broadcast, so the facts are never shuffled for it. A larger dimension is
 joined by shuffle; a key with more than ``hot_rows`` fact rows is salted over
 as many tasks as it has times that number, and only its dimension row is
@@ -15,28 +15,37 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Dimensions up to this many rows are broadcast (a few tens of MB for narrow rows).
-BROADCAST_ROWS = 2_000_000
+# Dimensions up to this size are broadcast.
+BROADCAST_BYTES = 128 << 20
 # A key with this many fact rows is split over several tasks.
 HOT_ROWS = 1_000_000
 # Tasks over which facts without a key are spread.
 NULL_SALTS = 1024
 
 
+def size_in_bytes(df: DataFrame) -> int:
+    """About what all rows take in memory: eight bytes for each column, and the length of texts and nested values."""
+    texts = [F.col(f.name) for f in df.schema if isinstance(f.dataType, T.StringType)]
+    nested = [F.to_json(f.name) for f in df.schema if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
+    row = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts + nested), F.lit(8 * len(df.columns)).cast("long"))
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
 def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left",
-                broadcast_rows: int = BROADCAST_ROWS, hot_rows: int = HOT_ROWS,
-                salt_seed: Column | None = None, dim_rows: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+                broadcast_bytes: int = BROADCAST_BYTES, hot_rows: int = HOT_ROWS,
+                salt_seed: Column | None = None, dim_bytes: int | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``facts[fact_key] == dim[dim_key]``.
 
     ``dim`` must be unique on ``dim_key``. ``salt_seed`` is a deterministic
     per-fact-row column used to spread hot keys (defaults to a hash of all
     fact columns), so a recomputed task gets the same assignment.
-    ``dim_rows`` is a known upper bound on the dimension's rows; without it
-    the dimension is counted. ``keys`` has the facts' keys in a column of the
+    ``dim_bytes`` is a known upper bound on the dimension's size; without it
+    the dimension is measured. ``keys`` has the facts' keys in a column of the
     same name and costs less to read than ``facts``; hot keys are then counted there.
     """
-    if (dim.count() if dim_rows is None else dim_rows) <= broadcast_rows:
+    if (size_in_bytes(dim) if dim_bytes is None else dim_bytes) <= broadcast_bytes:
         return facts.join(F.broadcast(dim), facts[fact_key] == dim[dim_key], how)
 
     hot = ((facts if keys is None else keys).groupBy(F.col(fact_key).alias("__hot_key")).count()

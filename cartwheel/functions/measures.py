@@ -36,9 +36,8 @@ def scaled(units: Column, scale: int, precision: int) -> Column:
 
 
 def unscaled_sum(col: Column, in_scale: int) -> Column:
-    """Sum of the column in units of 10**-in_scale, as an exact integer."""
-    factor = 10 ** in_scale
-    return F.sum((col * F.lit(factor)).cast(_WIDE))
+    """Sum of an integer or decimal column in units of 10**-in_scale, as an exact integer. Only the sum is scaled, not every row."""
+    return (F.sum(col) * F.lit(10 ** in_scale)).cast(_WIDE)
 
 
 def exact_mean(col: Column, in_scale: int, out_scale: int, precision: int) -> Column:

@@ -18,10 +18,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.joins import lookup_join
+from cartwheel.functions.joins import lookup_join, size_in_bytes
 from cartwheel.functions.rows import repeat_rows
 from cartwheel.schemas import EVENT_COLUMNS, PAYLOAD_COLUMNS
 from cartwheel.session import ntz
+from cartwheel.sources.tables import written
 
 # Ranking fields of a cart version: event time first, then every other field.
 RANK_FIELDS = ["event_timestamp"] + [c for c in PAYLOAD_COLUMNS if c != "event_timestamp"]
@@ -51,25 +52,22 @@ def staging_rejects(staged: DataFrame, join_options: dict | None = None) -> Data
 
     ``staged`` carries ``source_file``; among exact repeats the copy from the
     greatest file name is the one applied. Identical rows are counted first
-    (a map-side partial aggregate), each distinct row is matched to its
+    (a map-side partial aggregate) and written, so staging is read once; each distinct row is matched to its
     cart's winner by a skew-aware lookup join, and the copies are expanded
     again, minus the one applied copy; no step sorts or gathers all rows of
     one cart in one task.
     """
     cols = EVENT_COLUMNS + ["source_file"]
-    null_keys = (staged.filter(F.col("cart_id").isNull()).select(*cols)
+    counted = written(staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies")), "counted-events")
+    null_keys = (repeat_rows(counted.filter(F.col("cart_id").isNull()), "__copies")
                  .withColumn("reject_reason", F.lit("NULL_KEY")))
-    keyed = staged.filter(F.col("cart_id").isNotNull())
+    copies = counted.filter(F.col("cart_id").isNotNull())
     w = Window.partitionBy("cart_id").orderBy(*(rank_order() + [F.col("source_file").desc_nulls_last()]))
-    winners = (keyed.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
+    winners = (copies.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
                .select(*[F.col(c).alias("w_" + c) for c in cols]))
-    copies = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    options = dict(join_options or {})
-    if "dim_rows" not in options and options.get("broadcast_rows", 1) > 0:
-        # At most one winner per staged row: counting the staged keys bounds the winners cheaply.
-        options["dim_rows"] = keyed.count()
-    matched = lookup_join(copies, winners, "cart_id", "w_cart_id", "left",
-                          salt_seed=F.xxhash64(*[F.col(c) for c in cols]), **options)
+    # The winners are some of the counted rows, so they take no more than these.
+    matched = lookup_join(copies, winners, "cart_id", "w_cart_id", "left", salt_seed=F.xxhash64(*[F.col(c) for c in cols]),
+                          **{"dim_bytes": size_in_bytes(copies)} | (join_options or {}))
     same = None
     for c in cols[1:]:
         e = F.col(c).eqNullSafe(F.col("w_" + c))

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from cartwheel.operators.clean import clean_carts
 from cartwheel.operators.merge import latest_per_cart, upsert
 from cartwheel.operators.summaries import daily_summary
+from cartwheel.session import ntz
 from cartwheel.sources.store import TableStore
+from cartwheel.sources.tables import written
 
 MAIN = "main_cart_events"
 DAILY = "Daily_Summary"
@@ -33,14 +35,14 @@ def incremental_daily_refresh(store: TableStore, staging: DataFrame, now: dt.dat
     if DAILY not in snap["tables"]:
         store.replace({DAILY: daily_summary(clean_carts(old_main, now), now)})
         snap = store.snapshot()
-    winners = latest_per_cart(staging)
-    touched = winners.select("cart_id").distinct()
+    winners = written(latest_per_cart(staging), "winners")
     new_main_path = store.write_folder(MAIN, upsert(old_main, winners, now))
     new_main = store.spark.read.schema(old_main.schema).parquet(new_main_path)
 
-    old_dates = clean_carts(old_main.join(touched, "cart_id", "left_semi"), now).select("transaction_date")
-    new_dates = clean_carts(new_main.join(touched, "cart_id", "left_semi"), now).select("transaction_date")
-    dates = old_dates.unionByName(new_dates).distinct().withColumnRenamed("transaction_date", "summary_date")
+    old_dates = clean_carts(old_main.join(winners.select("cart_id"), "cart_id", "left_semi"), now).select("transaction_date")
+    # The upsert stamps every cart that it touches.
+    new_dates = clean_carts(new_main.where(F.col("last_updated_at") == ntz(now)), now).select("transaction_date")
+    dates = written(old_dates.unionByName(new_dates).distinct().withColumnRenamed("transaction_date", "summary_date"), "dates")
 
     cleaned = clean_carts(new_main, now)
     affected = F.broadcast(dates.withColumnRenamed("summary_date", "transaction_date"))

@@ -26,7 +26,7 @@ from cartwheel.session import work_folder
 from cartwheel.sources.landing import (landed_batch_rows, read_cart_files, staged_from_landed, typed_events,
                                        write_cart_batch)
 from cartwheel.sources.store import TableStore
-from cartwheel.sources.tables import read_table
+from cartwheel.sources.tables import read_table, written
 
 AS_OF = dt.datetime(2025, 4, 1)
 log = logging.getLogger(__name__)
@@ -113,19 +113,19 @@ def enrich_hourly_carts(spark: SparkSession, folder: str, now: dt.datetime = AS_
 
 
 def bootstrap_initial_carts(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
-    """Enrich the initial carts (no sessions yet), print quick insights, save as JSON and check the file."""
+    """Enrich the initial carts (no sessions yet), save them as JSON, check the file and log quick insights from it."""
     carts, products, users, _ = _enrich_inputs(spark, folder)
-    events = enrich.enrich_carts(carts, products, users, None, now)
-    for title, frame in (("summary", profile.batch_summary(events)),
-                         ("abandonment by device", profile.abandonment_by_device(events)),
-                         ("revenue by cart size", profile.revenue_by_cart_size(events)),
-                         ("top reasons", profile.top_abandonment_reasons(events))):
-        log.info("%s: %s", title, [r.asDict() for r in frame.collect()])
+    events = written(enrich.enrich_carts(carts, products, users, None, now), "initial-carts")
     batch = write_cart_batch(events, work_folder(spark, "bootstrap"), now)
     back = read_cart_files(spark, batch)
     check = profile.roundtrip_check(typed_events(events), back).first()
     if not check["equal"]:
         raise RuntimeError(f"bootstrap file does not read back equal: {check.asDict()}")
+    for title, frame in (("summary", profile.batch_summary(back)),
+                         ("abandonment by device", profile.abandonment_by_device(back)),
+                         ("revenue by cart size", profile.revenue_by_cart_size(back)),
+                         ("top reasons", profile.top_abandonment_reasons(back))):
+        log.info("%s: %s", title, [r.asDict() for r in frame.collect()])
     return back
 
 

@@ -50,10 +50,10 @@ def test_salted_lookup_matches_broadcast(spark):
     facts = spark.createDataFrame([(i, 7 if i % 3 else i % 5) for i in range(300)], "fid long, k long")
     dim = spark.createDataFrame([(k, f"v{k}") for k in range(10)], "dk long, v string")
     fast = lookup_join(facts, dim, "k", "dk").select("fid", "v")
-    salted = lookup_join(facts, dim, "k", "dk", broadcast_rows=0, hot_rows=50).select("fid", "v")
+    salted = lookup_join(facts, dim, "k", "dk", broadcast_bytes=0, hot_rows=50).select("fid", "v")
     assert sorted(fast.collect()) == sorted(salted.collect())
     assert salted.count() == 300
-    assert "__salt" in plan(lookup_join(facts, dim, "k", "dk", broadcast_rows=0, hot_rows=50))
+    assert "__salt" in plan(lookup_join(facts, dim, "k", "dk", broadcast_bytes=0, hot_rows=50))
 
 
 def test_second_upsert_reads_main_bucketed_without_shuffling_it(spark, sf001):

@@ -57,7 +57,7 @@ def _brute(rows):
 def test_rejects_match_brute_force_on_both_join_paths(spark):
     df, rows = _staged(spark)
     expected = _brute(rows)
-    for options in (None, {"broadcast_rows": 0, "hot_rows": 5}):
+    for options in (None, {"broadcast_bytes": 0, "hot_rows": 5}):
         got = Counter(tuple(r) for r in staging_rejects(df, options).collect())
         assert got == expected
         winners = latest_per_cart(df.drop("source_file")).count()
