@@ -23,6 +23,7 @@ from cartwheel.sources.landing import read_cart_files, stage_events
 from cartwheel.sources.store import TableStore
 
 LOG = "pipeline_run_log"
+MOST_LOG_FOLDERS = 100
 MAIN = "main_cart_events"
 STAGING = "cart_events"
 REPORT_TABLES = ("CartData_Cleaned", "Daily_Summary", "Category_Performance", "Abandonment_Analysis")
@@ -34,9 +35,12 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def _log_entry_with_rows(store: TableStore, snap: dict, run_id: int, status, counts, now):
+    """The run log with one more row. Once it has many folders, all its rows are written to a new one."""
     entry = log_entry(store.spark, run_id, status, counts, not_before=now)
-    path = store.write_folder(LOG, entry)
     old = snap["tables"].get(LOG, {"paths": [], "defaults": {}})
+    if len(old["paths"]) >= MOST_LOG_FOLDERS:
+        return {"paths": [store.write_folder(LOG, _log(store, snap).unionByName(entry).coalesce(1))], "defaults": {}}
+    path = store.write_folder(LOG, entry)
     return {"paths": list(old["paths"]) + [path], "defaults": dict(old.get("defaults", {}))}
 
 

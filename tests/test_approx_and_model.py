@@ -6,6 +6,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from cartwheel.operators.clean_sql import CLEANED_CARTS_SQL
+from cartwheel.operators.propensity import features, propensity_pipeline, score
+from cartwheel.operators.summaries import valid_rows
 from cartwheel.plans import jobs
 from oracle import duck
 
@@ -49,3 +51,16 @@ def test_propensity_ranks_abandoned_carts_first(spark, sf001):
     assert joined.filter((F.col("abandon_probability") < 0) | (F.col("abandon_probability") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="abandon_probability", labelCol="label").evaluate(joined)
     assert auc >= 0.80
+
+
+def test_propensity_ranks_carts_that_it_was_not_fitted_on(spark, sf001):
+    data = features(valid_rows(jobs._cleaned(spark, sf001, jobs.AS_OF)))
+    without_minutes = data.withColumns({"minutes_band": F.lit("none"), "minutes_d": F.lit(0.0), "minutes_missing": F.lit(0.0)})
+    held_out = F.crc32(F.col("cart_id").cast("string")) % 4 == 0
+    quality = BinaryClassificationEvaluator(rawPredictionCol="abandon_probability", labelCol="label")
+    found = []
+    for rows in (data, without_minutes):
+        scores = score(propensity_pipeline().fit(rows.where(~held_out)), rows.where(held_out))
+        found.append(quality.evaluate(scores.join(data.select("cart_id", "label"), "cart_id")))
+    assert found[0] >= 0.80
+    assert found[1] >= 0.55  # session length aside, little tells the carts apart

@@ -134,3 +134,14 @@ def test_repeat_upsert_changes_only_update_time(store, counts):
     assert {r["last_updated_at"] for r in after.select("last_updated_at").collect()} == {later}
     assert before.exceptAll(after.drop("last_updated_at")).count() == 0
     assert after.drop("last_updated_at").exceptAll(before).count() == 0
+
+
+def test_run_log_stays_whole_when_its_folders_are_joined(store, counts, monkeypatch):
+    monkeypatch.setattr(hourly, "MOST_LOG_FOLDERS", 2)
+    before = [tuple(r) for r in store.read("pipeline_run_log").orderBy("run_id").collect()]
+    for hour in (2, 3):
+        hourly.upsert_step(store, NOW + dt.timedelta(hours=hour))
+    log = store.read("pipeline_run_log").orderBy("run_id").collect()
+    assert [tuple(r) for r in log][:len(before)] == before
+    assert [r["run_id"] for r in log] == list(range(1, len(before) + 3))
+    assert len(store.snapshot()["tables"]["pipeline_run_log"]["paths"]) <= 2
