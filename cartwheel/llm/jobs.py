@@ -74,5 +74,5 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without passages of several lines that an earlier document has."""
+    """Every document's text without passages of several lines, or of a single long one, that an earlier document has."""
     return without_repeated_passages(read_table(spark, folder, "documents"), removed_lines="removed_lines").select("doc_id", "text", "removed_lines")

@@ -1,7 +1,8 @@
-"""Removal of passages of several lines that repeat across documents.
+"""Removal of passages that repeat across documents: several lines, or a single long one.
 
 Lines are hashed, and a rolling hash over two lines decides after which of them a
-chunk may end, so a shared passage is cut the same way whatever stands around it. The
+chunk may end, so a shared passage is cut the same way whatever stands around it. One
+or two lines with many words are a chunk whatever the rolling hash says. The
 first copy of a chunk stays where it is; later ones are taken out of their documents.
 """
 
@@ -16,6 +17,9 @@ from xxhash import xxh64_intdigest
 
 from cartwheel.sources.tables import written
 
+#: From this many words on, one or two lines are a passage of their own.
+LONG_WORDS = 50
+
 
 def boundaries(hashes: list[int]) -> list[bool]:
     """Whether a chunk may end with each line: everywhere but where the rolling hash is greater than at both neighbours.
@@ -29,12 +33,21 @@ def boundaries(hashes: list[int]) -> list[bool]:
 
 
 def multi_line_chunks(text: str) -> Iterator[tuple[int, int, str]]:
-    """First line, line after the last, and text of every chunk: from each line to the next boundary after it. Blank lines do not count."""
+    """First line, line after the last, and text of every chunk: from each line to the next boundary after it. Blank lines do not count.
+
+    A chunk ends with its second line if the two have ``LONG_WORDS`` words, and a line that has as many
+    is also a chunk alone. So texts that share one or two lines with that many words share a chunk that holds them, or one for each.
+    """
     lines = text.split("\n")
     filled = [i for i, line in enumerate(lines) if line and not line.isspace()]
     ends = boundaries([xxh64_intdigest(lines[i]) >> 1 for i in filled])
-    for at, start in enumerate(filled[:-1]):
-        stop = filled[at + 1 if ends[at + 1] else at + 2] + 1
+    words = [len(lines[i].split()) for i in filled]
+    for at, start in enumerate(filled):
+        if words[at] >= LONG_WORDS:
+            yield start, start + 1, lines[start]
+        if at + 1 == len(filled) or min(words[at:at + 2]) >= LONG_WORDS and filled[at + 1] == start + 1:
+            continue  # no line follows, or both are chunks alone
+        stop = filled[at + 1 if ends[at + 1] or sum(words[at:at + 2]) >= LONG_WORDS else at + 2] + 1
         yield start, stop, "\n".join(lines[start:stop])
 
 
@@ -65,7 +78,7 @@ def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             yield frame[["doc_id", "print", "removed"]]
 
     rows = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-            .where("doc_id IS NOT NULL AND text LIKE '%\n%'").withColumn("print", F.xxhash64("text")))
+            .where("doc_id IS NOT NULL AND text IS NOT NULL").withColumn("print", F.xxhash64("text")))
     found = written(rows.select("doc_id", "print", "text")
                     .mapInPandas(places, "doc_id long, print long, start int, stop int, hash long"), "line-chunks")
     repeated = (found.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
@@ -90,7 +103,7 @@ def merged_ranges(ranges: list[tuple[int, int]]) -> list[dict[str, int]]:
 
 
 def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed_lines: str | None = None) -> DataFrame:
-    """``docs`` with every later copy of a passage of several lines taken out of ``text``.
+    """``docs`` with every later copy of a passage of several lines, or of a single long one, taken out of ``text``.
 
     All rows and columns stay; a text that only repeats others becomes empty.
     ``removed_lines`` names an added column with the number of lines taken out.

@@ -100,6 +100,19 @@ def test_texts_that_share_three_lines_share_a_chunk():
         assert one & other and all("\n" in chunk for chunk in one | other)
 
 
+def test_one_or_two_long_lines_are_a_passage(make_docs):
+    rng, rows, expected = random.Random(10), [], {}
+    for sizes in ([50], [30, 20], [60, 5], [5, 60], [70, 70]):
+        passage = [sentence(rng, n) for n in sizes]
+        for copy in range(40):
+            before, after = sentence(rng, 3), [sentence(rng, 3) for _ in range(3)]
+            expected[len(rows)] = "\n".join([before, *(passage if copy == 0 else []), *after])
+            rows.append((len(rows), "\n".join([before, *passage, *after])))
+        expected[len(rows)] = ""
+        rows.append((len(rows), "\n".join(passage)))
+    assert {r["doc_id"]: r["text"] for r in without_repeated_passages(make_docs(rows)).collect()} == expected
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark, make_docs, odd_rows):
     rng = random.Random(7)
     items = [sentence(rng, 30) for _ in range(3)]
