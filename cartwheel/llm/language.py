@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tokens import by_size
@@ -188,6 +188,17 @@ def label_texts(model: LanguageModel, texts: list[str], penalty: float) -> list[
     return out
 
 
+def language_of(text: Column, model: LanguageModel, penalty: float = 12.0) -> Column:
+    """The language of each text, the same as ``lang_pred`` of ``predict_languages``."""
+    @F.pandas_udf("string")
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            texts = batch.fillna("").tolist()
+            yield pd.Series([x[0] for s in by_size(texts) for x in label_texts(model, texts[s], penalty)], dtype=object)
+
+    return find(text)
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text",
                       penalty: float = 12.0) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``spans`` of every row, from its text alone.

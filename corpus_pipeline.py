@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.decontaminate import without_benchmark_text
 from cartwheel.llm.jobs import END_ID, word_tokenizer
-from cartwheel.llm.language import UNDETERMINED, fit_languages, predict_languages
+from cartwheel.llm.language import UNDETERMINED, fit_languages, language_of
 from cartwheel.llm.line_chunks import without_repeated_passages
 from cartwheel.llm.packing import pack_documents
 from cartwheel.llm.simhash import near_duplicates
@@ -19,13 +19,18 @@ from cartwheel.sources.tables import read_table, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out documents whose language cannot be told: those without text or without a letter."""
-    found = predict_languages(docs, fit_languages(docs)).where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("_rejected"))
-    return docs.join(found, docs["doc_id"] == found["_rejected"], "left_anti")
+    """Leaves out documents whose language cannot be told: those without text or without a letter.
+
+    Where no document has a label there is no language to learn, and every text with a letter stays.
+    """
+    model = fit_languages(docs)
+    if not model.langs:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(F.col("text"), model) != UNDETERMINED)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes repeated passages of several lines out of the texts; ``n_chars`` follows the new text."""
+    """Takes repeated passages of several lines, or of a single long one, out of the texts; ``n_chars`` follows the new text."""
     return without_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cartwheel.session import work_folder
 
@@ -25,6 +27,13 @@ def test_stages_on_odd_rows(spark, make_docs, odd_rows):
     assert 31 in kept["near_dedup"] and 30 in kept["near_dedup"] and 30 not in kept["decontamination"] and 31 in kept["decontamination"]
 
 
+def test_documents_without_labels_stay(spark, make_docs, odd_rows):
+    docs = make_docs([*odd_rows, (None, "?! 5"), (8, "...")]).withColumn("lang", F.lit(None).cast("string"))
+    for labelled in (docs, docs.withColumn("lang", F.lit("en"))):
+        kept = corpus_pipeline.known_language(spark, labelled, "").collect()
+        assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted((d or 0, t) for d, t in odd_rows if d not in (1, 2, 3, 7))
+
+
 def test_pipeline_on_empty_tables(spark, make_docs):
     tables = work_folder(spark, "test-tables")
     make_docs([]).write.parquet(f"{tables}/documents.parquet")
