@@ -35,9 +35,17 @@ def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_family(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    """Keeps one document of each near-duplicate group: that with the smallest id, or any if none has an id.
+
+    Rows are numbered first, as ids can be null or repeated. The numbered table is written, so that every step sees the same numbers.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows, doc_id="_row").select(F.col("doc_id").alias("_member"), "component_id")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("print"), "_row")
+    ranked = rows.select(F.col("_row").alias("_ranked"), rank.alias("_rank"))
+    kept = (ranked.join(groups, ranked["_ranked"] == groups["_member"]).groupBy("component_id").agg(F.min("_rank").alias("_first"))
+            .select(F.col("_first._row").alias("_kept")))
+    return rows.join(kept, rows["_row"] == kept["_kept"], "left_semi").drop("_row")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,6 +34,17 @@ def test_documents_without_labels_stay(spark, make_docs, odd_rows):
         assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted((d or 0, t) for d, t in odd_rows if d not in (1, 2, 3, 7))
 
 
+def test_one_row_of_each_family_stays_whatever_its_id(spark, make_docs):
+    rng = random.Random(11)
+    texts = [" ".join(rng.choice("abcdefgh") + str(rng.randrange(10_000)) for _ in range(40)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (7, texts[3]),
+            (None, texts[4]), (9, texts[4]), (8, texts[4]), (10, texts[5])]
+    docs = make_docs(rows)
+    kept = corpus_pipeline.one_of_each_family(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == sorted(zip(texts, [None, None, 7, 7, 8, 10]))
+
+
 def test_pipeline_on_empty_tables(spark, make_docs):
     tables = work_folder(spark, "test-tables")
     make_docs([]).write.parquet(f"{tables}/documents.parquet")
