@@ -85,15 +85,17 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, ...]:
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = 8000) -> LanguageModel:
-    """A model of the languages named in ``lang``, fitted on a sample of about ``sample_rows`` rows.
+    """A model of the languages named in ``lang``, fitted on a sample of about ``sample_rows`` texts of each.
 
+    A language with fewer different texts is learned from all of them, so a rare one is learned from a table of any size.
     Rows with a null text or label are left out. The sample is chosen by the
     text's hash, so the same rows give the same model, and holds each text once, however many copies there are.
     With no labelled rows the model knows no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    share = min(1.0, sample_rows / max(1, labelled.where(F.col(lang).isNotNull()).count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 60)) < int(share * (1 << 60))).distinct().repartition(8)
+    shares = rows.groupBy("lang").agg((F.lit(sample_rows) / F.approx_count_distinct(F.xxhash64("text"))).alias("share"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 60)) / F.lit(1 << 60)
+    sample = rows.join(F.broadcast(shares), "lang").where((F.col("share") >= 1) | (place < F.col("share"))).select("text", "lang").distinct().repartition(8)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, tuple[np.ndarray, np.ndarray]] = {}

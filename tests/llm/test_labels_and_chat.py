@@ -63,6 +63,12 @@ def test_no_labels_means_no_language(make_docs):
     assert empty.langs == () and predict_languages(make_docs([(1, "word")]), empty).first()["lang_pred"] == "und"
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    common = spark.range(20_000).selectExpr("concat('the house ', id % 5000) AS text", "'en' AS lang")
+    rare = spark.createDataFrame([(SAMPLES["de"], "de"), (SAMPLES["ru"], "ru")], "text string, lang string")
+    assert fit_languages(common.union(rare), sample_rows=100).langs == ("de", "en", "ru")
+
+
 def test_license_notices(make_docs, odd_rows):
     rows = [(21, "Under the GNU General\n  Public License, and the Apache-License."), (22, "the gnu generel public licence"),
             (23, "MIT Licence? é mit license mit license"), (24, "cc bye, acc by, CC-BY"), (25, "the general public buys an icense"), *odd_rows]
