@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.decontaminate import benchmark_overlaps
+from cartwheel.llm.filter_audit import filter_audit
 from cartwheel.llm.language import fit_languages, predict_languages
 from cartwheel.llm.licenses import license_notices
 from cartwheel.llm.line_chunks import without_repeated_passages
 from cartwheel.llm.packing import pack_documents, packed_pieces
+from cartwheel.llm.ranked_search import ranked_search
+from cartwheel.llm.repeated_strings import without_repeated_strings
 from cartwheel.llm.simhash import near_duplicates
 from cartwheel.llm.token_store import read_documents, write_token_store
 from cartwheel.session import work_folder
@@ -76,3 +79,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without passages of several lines, or of a single long one, that an earlier document has."""
     return without_repeated_passages(read_table(spark, folder, "documents"), removed_lines="removed_lines").select("doc_id", "text", "removed_lines")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters keep, remove and lose in each language, step by step, for every order of them."""
+    return filter_audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def documents_like_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, best first."""
+    found = ranked_search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document goes when all strings of 200 bytes that occur more than once are removed, and a checksum of the rest."""
+    found = without_repeated_strings(read_table(spark, folder, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
