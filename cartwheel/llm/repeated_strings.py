@@ -31,8 +31,8 @@ LENGTH = 200
 SEGMENT = 1 << 20
 #: Surroundings whose suffixes are sorted together, and those that are merged in one task.
 SHARD, TASK = 2_000, 8_000
-#: The surroundings of a core that stands at more places than this are compared by all tasks together.
-MOST_PLACES = 10_000
+#: If a core has more different surroundings than this, all tasks compare them together.
+MOST_AROUND = 20_000
 LOW = np.uint64(0xFFFFFFFF)
 HIGH = np.uint64(32)
 
@@ -189,7 +189,7 @@ def repeated_starts(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.
 
 
 def _starts_by_hash(around: DataFrame, length: int) -> DataFrame:
-    """The same as ``repeated_starts`` for cores that stand at very many places: equal strings meet by their hashes, spread over all tasks."""
+    """The same as ``repeated_starts`` for cores with very many surroundings: equal strings meet by their hashes, spread over all tasks."""
     span, _ = span_and_core(length)
 
     def strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -205,7 +205,7 @@ def _starts_by_hash(around: DataFrame, length: int) -> DataFrame:
     return rows.join(again, ["core", "string"]).groupBy("core", "around").agg(F.min("start").alias("first"), F.max("start").alias("last"))
 
 
-def repeated_ranges(docs: DataFrame, length: int = LENGTH, text: str = "text", most_places: int = MOST_PLACES) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int = LENGTH, text: str = "text", most_around: int = MOST_AROUND) -> DataFrame:
     """``text_hash``, ``text_size`` and ``removed`` of each text that holds a string of ``length`` bytes which also starts elsewhere.
 
     ``removed`` has the byte ranges (``start``, ``stop``) of all such strings, in order, without overlaps.
@@ -214,28 +214,29 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, text: str = "text", m
     texts = docs.select(*text_keys(F.col(text)), F.col(text).alias("text")).where(F.col("text_size") >= length)
     places = written(cores(texts, length), "cores")
     groups = written(places.groupBy("core").agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most")).where("n > 1")
-                     .select("core", (F.col("least") != F.col("most")).alias("mixed"), (F.col("n") > most_places).alias("common")), "repeated-cores")
+                     .select("core", (F.col("least") != F.col("most")).alias("mixed")), "repeated-cores")
     found = written(places.join(groups, "core"), "repeated-places")
 
     # Where surroundings differ, one place of each kind is looked up in its text.
-    kinds = (found.where("mixed").groupBy("core", "around", "common")
+    kinds = (found.where("mixed").groupBy("core", "around")
              .agg(F.count("*").alias("n"), F.min(F.struct("text_hash", "text_size", "at")).alias("one")))
     looked_up = written(kinds.groupBy("one.text_hash", "one.text_size")
-                        .agg(F.collect_list(F.struct("one.at", "core", "around", "common", (F.col("n") > 1).alias("whole"))).alias("places")), "mixed-places")
+                        .agg(F.collect_list(F.struct("one.at", "core", "around", (F.col("n") > 1).alias("whole"))).alias("places")), "mixed-places")
 
     def surroundings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(p["core"], p["around"], p["common"], p["whole"], raw[max(0, p["at"] - span + 1):p["at"]], raw[p["at"] + core:p["at"] + length])
+            rows = [(p["core"], p["around"], p["whole"], raw[max(0, p["at"] - span + 1):p["at"]], raw[p["at"] + core:p["at"] + length])
                     for t, listed in zip(frame["text"], frame["places"]) for raw in [t.encode("utf-8")] for p in listed]
-            yield pd.DataFrame(rows, columns=["core", "around", "common", "whole", "before", "after"]).drop_duplicates(["core", "around"])
+            yield pd.DataFrame(rows, columns=["core", "around", "whole", "before", "after"]).drop_duplicates(["core", "around"])
 
     around = written(texts.join(looked_up, ["text_hash", "text_size"]).select("text", "places")
-                     .mapInPandas(surroundings, "core long, around long, common boolean, whole boolean, before binary, after binary")
+                     .mapInPandas(surroundings, "core long, around long, whole boolean, before binary, after binary")
                      .dropDuplicates(["core", "around"]), "surroundings")
     starts = "core long, around long, first int, last int"
-    rare = around.where("not common").select("core", "around", "before", "after")
-    merged = rare.repartition(max(1, math.ceil(rare.count() / TASK)), "core").mapInPandas(lambda frames: repeated_starts(frames, length), starts)
-    both = merged.unionByName(_starts_by_hash(around.where("common"), length))
+    crowded = written(around.groupBy("core").count().where(F.col("count") > most_around).select("core"), "crowded-cores")
+    merged = (around.join(crowded, "core", "left_anti").select("core", "around", "before", "after")
+              .repartition(max(1, math.ceil(around.count() / TASK)), "core").mapInPandas(lambda frames: repeated_starts(frames, length), starts))
+    both = merged.unionByName(_starts_by_hash(around.join(crowded, "core", "left_semi"), length))
     parts = written(around.select("core", "around", "whole", F.length("before").alias("n_before"), F.length("after").alias("n_after"))
                     .join(both, ["core", "around"], "left").where("whole or first is not null")
                     .select("core", "around", (F.when(F.col("whole"), 0).otherwise(F.col("first")) - F.col("n_before")).alias("from"),
@@ -258,7 +259,7 @@ def joined_ranges(ranges: Column) -> Column:
     return F.aggregate(ranges, F.array().cast("array<struct<start: int, stop: int>>"), add)
 
 
-def without_repeated_strings(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text", most_places: int = MOST_PLACES) -> DataFrame:
+def without_repeated_strings(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text", most_around: int = MOST_AROUND) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``removed`` (byte ranges) and ``kept`` (the other bytes) of every row.
 
     A byte goes if any string of ``length`` bytes over it also starts at another place, in the same text or another;
@@ -266,7 +267,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH, doc_id: str
     character. Null texts count as empty. Repeated rows and rows without a ``doc_id`` are
     rows like any other; further columns are ignored.
     """
-    ranges = repeated_ranges(docs, length, text, most_places)
+    ranges = repeated_ranges(docs, length, text, most_around)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.select("doc_id", "text", *text_keys(F.col("text"))).join(ranges, ["text_hash", "text_size"], "left")
     removed = F.coalesce("removed", F.array().cast("array<struct<start: int, stop: int>>"))

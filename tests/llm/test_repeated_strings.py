@@ -39,9 +39,9 @@ def texts():
     return [None, "", "a" * 300, "b" * 19, "ab" * 100, *made, *made[:5]]
 
 
-@pytest.mark.parametrize("most_places", [10_000, 5])
-def test_equals_a_look_at_every_string(make_docs, texts, most_places):
-    compare(make_docs(list(enumerate(texts))), texts, 20, most_places=most_places)
+@pytest.mark.parametrize("most_around", [20_000, 3])
+def test_equals_a_look_at_every_string(make_docs, texts, most_around):
+    compare(make_docs(list(enumerate(texts))), texts, 20, most_around=most_around)
 
 
 def test_rows_without_ids_repeated_rows_and_empty_tables(make_docs, odd_rows):
