@@ -28,9 +28,9 @@ from cartwheel.sources.tables import written
 
 #: A term sets its bits again for each of these numbers of occurrences that it reaches.
 TIERS = (1, 2, 3, 5, 9, 20)
-BITS_PER_TERM, HASHES = 8, 3
+BITS_PER_TERM, HASHES = 16, 5
 #: Documents in a block, and bits in its matrix.
-BLOCK_DOCS, BLOCK_BITS = 1024, 1 << 26
+BLOCK_DOCS, BLOCK_BITS = 1024, 1 << 24
 #: Queries answered in one pass over the index.
 QUERIES = 1000
 #: Stands for a null in the index.
@@ -50,21 +50,27 @@ def slice_numbers(hashes: np.ndarray, tier: int, n_slices: int) -> np.ndarray:
     return np.array([(first + step * np.uint64(i)) % np.uint64(n_slices) for i in range(HASHES)], np.int64).reshape(HASHES, -1)
 
 
-def signature_block(ids: list, counts: list[Counter], hashes: dict[bytes, int]) -> dict:
-    """One row of the index."""
-    per_doc = [len(c) for c in counts]
-    row = np.repeat(np.arange(len(counts)), per_doc)
-    term = np.array([hashes[t] for c in counts for t in c], np.uint64)
-    times = np.array([n for c in counts for n in c.values()], np.int64)
-    n_slices = BITS_PER_TERM * max(8, *per_doc)
-    bits = np.zeros((n_slices, -(-len(counts) // 8) * 8), bool)
+@dataclass
+class TermTable:
+    """The terms of one document: their hashes, how often each occurs, and their number with repeats."""
+    doc_id: int
+    hashes: np.ndarray
+    times: np.ndarray
+    length: int
+
+
+def signature_block(docs: list[TermTable]) -> dict:
+    """One row of the index, without the numbers of documents by term."""
+    row = np.repeat(np.arange(len(docs)), [len(d.times) for d in docs])
+    term, times = np.concatenate([d.hashes for d in docs]), np.concatenate([d.times for d in docs])
+    bits = np.zeros((BITS_PER_TERM * max(8, *[len(d.times) for d in docs]), -(-len(docs) // 8) * 8), bool)
     for tier in TIERS:
         reached = times >= tier
-        for slices in slice_numbers(term[reached], tier, n_slices):
-            bits[slices, row[reached]] = True
-    n_docs = Counter(t for c in counts for t in c)
-    return {"ids": ids, "lengths": [c.total() for c in counts], "most": [max(c.values(), default=0) for c in counts], "n_slices": n_slices,
-            "slices": np.packbits(bits, axis=1).tobytes(), "terms": [{"term": t.decode("utf-8"), "n_docs": n} for t, n in n_docs.items()]}
+        term, times, row = term[reached], times[reached], row[reached]
+        for slices in slice_numbers(term, tier, len(bits)):
+            bits[slices, row] = True
+    return {"ids": [d.doc_id for d in docs], "lengths": [d.length for d in docs], "most": [int(d.times.max()) for d in docs], "n_slices": len(bits),
+            "slices": np.packbits(bits, axis=1).tobytes(), "terms": []}
 
 
 class TermHashes(dict):
@@ -80,15 +86,24 @@ def search_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = TermHashes()
         for frame in frames:
-            found = sorted(((len(c), i, c) for i, c in enumerate(map(term_counts, frame["text"])) if c), key=lambda x: x[:2])
-            ids, blocks, start = frame["doc_id"].tolist(), [], 0
-            for at, (size, _, _) in enumerate(found, 1):
-                if at == len(found) or at - start == BLOCK_DOCS or found[at][0] > max(16, 2 * found[start][0]) or (at - start + 8) * BITS_PER_TERM * found[at][0] > BLOCK_BITS:
-                    blocks.append(signature_block([ids[i] for _, i, _ in found[start:at]], [c for _, _, c in found[start:at]], hashes))
+            found, having = [], Counter()
+            for name, counts in zip(frame["doc_id"].tolist(), map(term_counts, frame["text"])):
+                if counts:
+                    having.update(counts.keys())
+                    found.append(TermTable(name, np.fromiter(map(hashes.__getitem__, counts), np.uint64, len(counts)),
+                                           np.fromiter(counts.values(), np.int32, len(counts)), counts.total()))
+            found.sort(key=lambda d: len(d.times))
+            start = 0
+            for at, after in enumerate([*found[1:], None][:len(found)], 1):
+                size = 0 if after is None else len(after.times)
+                if after is None or at - start == BLOCK_DOCS or size > max(16, 2 * len(found[start].times)) or (at - start + 8) * BITS_PER_TERM * size > BLOCK_BITS:
+                    block = signature_block(found[start:at])
+                    if not start:  # the first block of a batch has the numbers for all of it
+                        block["terms"] = [{"term": t.decode("utf-8"), "n_docs": n} for t, n in having.items()]
+                    yield pd.DataFrame([block])
                     start = at
             if len(hashes) > 1_000_000:
                 hashes.clear()
-            yield pd.DataFrame(blocks, columns=["ids", "lengths", "most", "n_slices", "slices", "terms"])
 
     rows = docs.where(F.col(text).isNotNull()).select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInPandas(build, INDEX_TYPE)
@@ -120,12 +135,12 @@ def bounds(queries: Queries, block: dict) -> np.ndarray:
     lengths, most = np.array(block["lengths"], np.int64), np.array(block["most"], np.float64)
     slices = np.frombuffer(block["slices"], np.uint8).reshape(block["n_slices"], -1)
     by_length = np.array([queries.length_part(int(n)) for n in lengths], np.float64)
-    out, before = np.zeros((len(used), len(lengths))), np.zeros(len(lengths))
+    out, before, held = np.zeros((len(used), len(lengths))), np.zeros(len(lengths)), np.uint8(255)
     for tier, following in zip(TIERS, [*TIERS[1:], None]):
         # What a term adds if it occurs as often as this tier allows.
         times = np.minimum(most, following - 1) if following else most
         reached = np.maximum(before, 1e9 * times / (1000 * times + by_length))
-        held = np.bitwise_and.reduce(slices[slice_numbers(hashes, tier, len(slices))], axis=0)
+        held = np.bitwise_and.reduce(slices[slice_numbers(hashes, tier, len(slices))], axis=0) & held
         holds = np.unpackbits(held, axis=1, count=len(lengths)).astype(np.float32)
         for i, (rows, weights) in enumerate(used):
             out[i] += (weights @ holds[rows]) * (reached - before)
@@ -172,12 +187,12 @@ def _best(docs: DataFrame, index: DataFrame, queries: list[tuple[int, str]], mos
         return (lookup_join(texts, by_doc, "doc_id", "wanted_id", "inner").select("doc_id", "text", "queries")
                 .mapInPandas(score, "query int, doc_id long, score long").where("score > 0"))
 
-    def top(rows: DataFrame, by: str) -> DataFrame:
+    def top(rows: DataFrame, by: str, n: int = most) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("query").orderBy(F.col(by).desc(), "doc_id"))
-        return rows.withColumn("rank", place).where(F.col("rank") <= most)
+        return rows.withColumn("rank", place).where(F.col("rank") <= n)
 
-    # Whatever documents these are, the last place needs at least the score of the last one. Those with the highest bounds come closest.
-    first = top(exact(top(bounded(np.ones(len(terms)), most), "bound")), "score").groupBy("query").agg(F.min("score").alias("score"), F.count("*").alias("n"))
+    # Whatever documents are scored here, the last place needs at least the score that ranks last among them. Those with the highest bounds come closest.
+    first = top(exact(top(bounded(np.ones(len(terms)), 4 * most), "bound", 4 * most)), "score").groupBy("query").agg(F.min("score").alias("score"), F.count("*").alias("n"))
     needed = {r["query"]: r["score"] for r in first.where(F.col("n") == most).collect()}
     result = top(exact(bounded(np.array([needed.get(i, 1) for i in range(len(terms))], float), None)), "score")
     names = spark.createDataFrame([(i, q) for i, (q, _) in enumerate(queries)], "number int, query_id long")
