@@ -16,11 +16,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import approx, checks, enrich, merge, profile, reports, summaries, timelines
+from cartwheel.operators import approx, baskets, checks, enrich, merge, profile, reach, reports, summaries, timelines
 from cartwheel.operators.clean import clean_carts
 from cartwheel.operators.propensity import abandonment_propensity
 from cartwheel.plans import hourly
-from cartwheel.plans.incremental import incremental_daily_refresh
+from cartwheel.plans.incremental import both_summaries, incremental_daily_refresh, incremental_summary_refresh
 from cartwheel.schemas import EVENT_COLUMNS
 from cartwheel.session import work_folder
 from cartwheel.sources.landing import (landed_batch_rows, read_cart_files, staged_from_landed, typed_events,
@@ -135,6 +135,12 @@ def product_lost_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.product_losses(carts, products, sessions)
 
 
+def products_left_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of products that shoppers leave behind together, as a basis for bundle offers."""
+    carts, products, _, sessions = _enrich_inputs(spark, folder)
+    return baskets.products_left_together(carts, products, sessions)
+
+
 # -- staging, merge and audit ---------------------------------------------------
 
 def latest_cart_versions(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
@@ -211,6 +217,13 @@ def daily_summary_after_upsert(spark: SparkSession, folder: str, now: dt.datetim
     return out.drop("LoadDate")
 
 
+def summaries_after_upsert(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """The stored category and reason summaries after the landed batches are merged, brought up to date from the changed carts alone."""
+    store = _store_with_main(spark, folder, "running-summaries")
+    incremental_summary_refresh(store, _staged(spark, folder, now), now)
+    return both_summaries(store)
+
+
 def daily_lost_revenue(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
     """Lost revenue per day: landed batches -> latest versions -> upsert into an empty main -> clean -> daily."""
     from cartwheel.schemas import MAIN
@@ -290,6 +303,13 @@ approx_daily_unique_users = _report(approx.approx_daily_unique_users, "Approxima
 cart_value_percentiles = _report(approx.cart_value_percentiles, "Approximate median and p90 cart value per group.")
 
 
+def unique_shoppers_by_range(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """About how many different shoppers were active in every range of dates, answered from a stored sketch per date."""
+    store = TableStore(spark, work_folder(spark, "shopper-sketches"))
+    reach.store_shopper_sketches(store, _cleaned(spark, folder, now), now)
+    return reach.unique_shoppers_by_range(store)
+
+
 def later_purchase_after_abandonment(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
     """The shopper's next purchase after each abandoned cart, to tell postponed purchases from lost ones."""
     return timelines.later_purchases(_cleaned(spark, folder, now))

@@ -2,8 +2,8 @@
 
 from cartwheel.operators.clean_sql import cleaned_sql
 from cartwheel.operators.enrich_sql import ENRICHED_EVENTS_SQL
-from cartwheel.operators.merge_sql import LATEST_VERSIONS_SQL, UPSERTED_MAIN_SQL, upserted_main_sql
-from cartwheel.operators.reports_sql import daily_summary_body
+from cartwheel.operators.merge_sql import GUARDED_UPSERTED_MAIN_SQL, LATEST_VERSIONS_SQL, UPSERTED_MAIN_SQL, upserted_main_sql
+from cartwheel.operators.reports_sql import ABANDONMENT_ANALYSIS_SQL, CATEGORY_PERFORMANCE_SQL, daily_summary_body
 from cartwheel.sources.landing_sql import ALL_LANDED_EVENTS_SQL, LOADED_STAGING_SQL, STAGED_ROWS_SQL
 
 NOW_SQL = "TIMESTAMP '2025-04-01 00:00:00'"
@@ -61,3 +61,16 @@ INCREMENTAL_DAILY_SUMMARY_SQL = f"""WITH cleaned AS ({cleaned_sql('(' + UPSERTED
 {daily_summary_body(load_date=False)}"""
 
 ENRICH_AND_MERGE_SQL = upserted_main_sql(ENRICHED_EVENTS_SQL)
+
+# Both summaries over the main table as the guarded upsert leaves it.
+_SUMMARY_COLUMNS = ("category_group", "primary_category", "abandonment_category")
+
+
+def _summary_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS summary, * EXCLUDE (LoadDate) FROM ({sql.replace('main_cart_events', 'merged_carts')})"
+
+
+SUMMARIES_AFTER_UPSERT_SQL = f"""WITH merged_carts AS ({GUARDED_UPSERTED_MAIN_SQL}), both_summaries AS (
+  {_summary_sql('category', CATEGORY_PERFORMANCE_SQL)} UNION ALL BY NAME {_summary_sql('reason', ABANDONMENT_ANALYSIS_SQL)}
+)
+SELECT summary, {", ".join(_SUMMARY_COLUMNS)}, * EXCLUDE (summary, {", ".join(_SUMMARY_COLUMNS)}) FROM both_summaries"""

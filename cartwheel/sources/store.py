@@ -120,6 +120,9 @@ class TableStore:
             df.write.mode("errorifexists").parquet(path)
             return path, None
         bucket = self.bucket_spec(name)
+        stored = self.snapshot()["tables"].get(name, {}).get("bucket")
+        if stored and bucket != stored:  # an upsert leaves the rows of each old bucket in one task, which would write to all new ones
+            df = df.repartition(bucket["buckets"], bucket["column"])
         table = "cartwheel_w_" + uuid.uuid4().hex[:20]
         (df.write.mode("errorifexists").bucketBy(bucket["buckets"], bucket["column"])
          .sortBy(bucket["column"]).option("path", path).format("parquet").saveAsTable(table))

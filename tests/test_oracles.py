@@ -30,6 +30,7 @@ CASES = {
     "upsert_change_audit": (jobs.upsert_change_audit, merge_sql.UPSERT_CHANGE_AUDIT_SQL, False),
     "guarded_upsert_main_carts": (jobs.guarded_upsert_main_carts, merge_sql.GUARDED_UPSERTED_MAIN_SQL, False),
     "incremental_daily_refresh": (jobs.daily_summary_after_upsert, jobs_sql.INCREMENTAL_DAILY_SUMMARY_SQL, False),
+    "incremental_summary_refresh": (jobs.summaries_after_upsert, jobs_sql.SUMMARIES_AFTER_UPSERT_SQL, False),
     "cart_id_collisions": (jobs.cart_id_collisions, merge_sql.CART_ID_COLLISIONS_SQL, False),
     "daily_summary": (jobs.daily_summary, reports_sql.DAILY_SUMMARY_SQL, False),
     "category_performance": (jobs.category_performance, reports_sql.CATEGORY_PERFORMANCE_SQL, False),

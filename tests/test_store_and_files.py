@@ -150,3 +150,19 @@ def test_main_table_gets_more_buckets_when_it_has_grown(spark, sf001, monkeypatc
     store.replace({"main_cart_events": store.read("main_cart_events")})
     assert store.snapshot()["tables"]["main_cart_events"]["bucket"]["buckets"] > 2 * before
     assert store.read("main_cart_events").count() == main.count()
+
+
+def test_a_growing_main_table_keeps_one_file_per_bucket(spark, sf001, tmp_path, monkeypatch):
+    from cartwheel.plans.hourly import upsert_step
+    from cartwheel.sources import store as stores
+    monkeypatch.setattr(stores, "BUCKET_BYTES", 20_000)
+    store = TableStore(spark, str(tmp_path / "growing"))
+    store.adopt({"main_cart_events": f"{sf001}/main_cart_events.parquet"})
+    main, counts = spark.read.parquet(f"{sf001}/main_cart_events.parquet"), []
+    for shift in range(1, 4):
+        upsert_step(store, dt.datetime(2025, 4, shift), staging=main.withColumn("cart_id", F.col("cart_id") + 10**9 * min(shift, 2)))
+        entry = store.snapshot()["tables"]["main_cart_events"]
+        files = [p for p in store.fs.list_files(entry["paths"][0]) if p.endswith(".parquet")]
+        counts.append(entry["bucket"]["buckets"])
+        assert len(files) <= counts[-1]
+    assert counts[0] < counts[1] == counts[2]
