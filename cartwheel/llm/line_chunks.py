@@ -3,7 +3,8 @@
 Lines are hashed, and a rolling hash over two lines decides after which of them a
 chunk may end, so a shared passage is cut the same way whatever stands around it. One
 or two lines with many words are a chunk whatever the rolling hash says. The
-first copy of a chunk stays where it is; later ones are taken out of their documents.
+first copy of a chunk stays where it is; later ones are taken out of their documents, if together
+they make up a passage. A few short lines that many texts have, such as closing brackets, stay.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from cartwheel.sources.tables import written
 
 #: From this many words on, one or two lines are a passage of their own.
 LONG_WORDS = 50
+#: Repeated lines in a row with fewer characters than this (about ten words) stay.
+LEAST_CHARS = 60
 
 
 def boundaries(hashes: list[int]) -> list[bool]:
@@ -58,7 +61,7 @@ def _hash(chunk: str) -> int:
 def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``print`` (a hash of the text) and ``removed``: the line ranges (``start``, ``stop``) that repeat chunks which stand earlier.
 
-    Earlier is by ``doc_id``, then by line. Chunks with equal hashes are
+    Earlier is by ``doc_id``, then by line. A copy that begins inside the first one counts from where that ends. Chunks with equal hashes are
     compared byte by byte, and stay if any of them differs. Only documents with such ranges have a row.
     """
     def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,14 +84,16 @@ def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             .where("doc_id IS NOT NULL AND text IS NOT NULL").withColumn("print", F.xxhash64("text")))
     found = written(rows.select("doc_id", "print", "text")
                     .mapInPandas(places, "doc_id long, print long, start int, stop int, hash long"), "line-chunks")
-    repeated = (found.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-                .where("n > 1").select("hash", "first"))
-    copies = written(found.join(repeated, "hash").withColumn("later", F.struct("doc_id", "start") != F.col("first")).drop("first"), "repeated-chunks")
+    # Each side of a join is a table of its own, so that Spark can split the rows of a passage that very many documents share.
+    repeated = written(found.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "stop")).alias("first"))
+                       .where("n > 1").select("hash", "first"), "repeated-hashes")
+    after_first = F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest("start", "first.stop")).otherwise(F.col("start"))
+    copies = written(found.join(repeated, "hash").withColumn("after_first", after_first).drop("first"), "repeated-chunks")
     by_text = lambda chunks: chunks.groupBy("doc_id", "print").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
-    differing = (rows.join(by_text(copies), ["doc_id", "print"]).select("text", "ranges").mapInPandas(contents, "hash long, chunk string")
-                 .groupBy("hash").agg(F.min("chunk").alias("least"), F.max("chunk").alias("most")).where("least <> most").select("hash"))
-    return by_text(copies.where("later").join(differing, "hash", "left_anti")).mapInPandas(
-        joined, "doc_id long, print long, removed array<struct<start: int, stop: int>>")
+    differing = written(rows.join(by_text(copies), ["doc_id", "print"]).select("text", "ranges").mapInPandas(contents, "hash long, chunk string")
+                        .groupBy("hash").agg(F.min("chunk").alias("least"), F.max("chunk").alias("most")).where("least <> most").select("hash"), "differing-chunks")
+    later = copies.where("after_first < stop").join(differing, "hash", "left_anti").withColumn("start", F.col("after_first"))
+    return by_text(later).mapInPandas(joined, "doc_id long, print long, removed array<struct<start: int, stop: int>>")
 
 
 def merged_ranges(ranges: list[tuple[int, int]]) -> list[dict[str, int]]:
@@ -105,16 +110,18 @@ def merged_ranges(ranges: list[tuple[int, int]]) -> list[dict[str, int]]:
 def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed_lines: str | None = None) -> DataFrame:
     """``docs`` with every later copy of a passage of several lines, or of a single long one, taken out of ``text``.
 
-    All rows and columns stay; a text that only repeats others becomes empty.
+    All rows and columns stay; a text that only repeats others becomes empty. Repeated lines stay where those in a row have
+    fewer than ``LEAST_CHARS`` characters.
     ``removed_lines`` names an added column with the number of lines taken out.
     Null texts stay null, and rows without a ``doc_id`` stay as they are. Rows that repeat a ``doc_id`` and its text are treated alike.
     """
     removed = repeated_chunks(docs, doc_id, text).select(
         F.col("doc_id").alias("_removed_id"), F.col("print").alias("_removed_print"), F.col("removed").alias("_removed"))
-    ranges = removed["_removed"]
+    lines = F.split(docs[text], "\n", -1)
+    size = lambda r: F.length(F.array_join(F.slice(lines, r["start"] + 1, r["stop"] - r["start"]), "\n"))
+    ranges = F.filter(removed["_removed"], lambda r: size(r) >= LEAST_CHARS)
     joined = docs.join(removed, (docs[doc_id] == removed["_removed_id"]) & (F.xxhash64(docs[text]) == removed["_removed_print"]), "left")
-    kept = F.filter(F.split(docs[text], "\n", -1),
-                    lambda line, i: ~F.exists(ranges, lambda r: (i >= r["start"]) & (i < r["stop"])))
+    kept = F.filter(lines, lambda line, i: ~F.exists(ranges, lambda r: (i >= r["start"]) & (i < r["stop"])))
     columns = [F.when(ranges.isNull(), docs[c]).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else docs[c]
                for c in docs.columns]
     if removed_lines:

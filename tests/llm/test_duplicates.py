@@ -113,6 +113,15 @@ def test_one_or_two_long_lines_are_a_passage(make_docs):
     assert {r["doc_id"]: r["text"] for r in without_repeated_passages(make_docs(rows)).collect()} == expected
 
 
+def test_short_repeated_lines_and_the_first_copy_stay(make_docs):
+    rng = random.Random(11)
+    line, other = sentence(rng, 12), sentence(rng, 12)
+    rows = [(1, "def one():\n  if a {\n    b\n  }\n}"), (2, "def two():\n  for c {\n    d\n  }\n}"), (3, "ha\nha\nha\nha"),
+            (4, "\n".join([line] * 5)), (5, f"{other}\n{line}\n{line}"), (6, f"{line}\n{other}")]
+    found = {r["doc_id"]: r["text"] for r in without_repeated_passages(make_docs(rows)).collect()}
+    assert found == dict(rows) | {4: f"{line}\n{line}", 5: other}
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark, make_docs, odd_rows):
     rng = random.Random(7)
     items = [sentence(rng, 30) for _ in range(3)]
