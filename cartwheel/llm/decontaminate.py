@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 
 from cartwheel.sources.tables import written
 
-#: 1 marks the words of a span that count.
-MASKS = ("1110100111", "1101011011", "11111001011")
+#: 1 marks the words of a span that count. Any overlap with up to five replaced words agrees with one of these masks somewhere.
+MASKS = ("1110100111", "1101011011", "11111001011", "10001110111")
 LEAST_WORDS = 12
 REPLACED_COSTS = 2
 #: About 100 MB in memory. The seeds of a larger benchmark are joined by a shuffle.
 MOST_BROADCAST_SEEDS = 3_000_000
 
 
+#: Letters of scripts that put no blanks between words. Each counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def word_hashes(text: Column) -> Column:
     """Hashes of the words (letters and digits, any case) of a text; null and empty texts have none."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(F.coalesce(text, F.lit("")))
+    words = F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
@@ -53,18 +58,21 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
                        item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Overlaps of documents with benchmark items: ``doc_id``, ``item_id``, ``first_word`` in the document, ``n_words`` and ``same_words``.
 
-    An overlap has at least 12 equal words more than twice its replaced ones.
+    An overlap has at least 12 equal words more than twice its replaced ones. With up to five replaced words it is always found;
+    with more, if some part of it agrees with one of the masks, which is nearly always so.
     Shorter items and null texts give none, nor do rows without a ``doc_id``. Each place of a document that overlaps an item has a row; repeated rows count once.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), word_hashes(F.col(item_text)).alias("item")).distinct()
     wanted = written(seeds(items, "item_id", "item").select("item_id", F.col("at").alias("item_at"), "seed"), "benchmark-seeds")
     if wanted.count() <= MOST_BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)
-    words = docs.select(F.col(doc_id).alias("doc_id"), word_hashes(F.col(text)).alias("words"))
-    # Where the item's first word would stand in the document. Only these few rows meet the texts again.
-    places = written(seeds(words, "doc_id", "words").join(wanted, "seed")
-                     .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "benchmark-hits")
-    hits = (words.join(places, "doc_id").join(items, "item_id")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    # Where the item's first word would stand in the document. Only texts with such places are read and hashed again.
+    places = written(seeds(texts.select("doc_id", word_hashes(F.col("text")).alias("words")), "doc_id", "words").join(wanted, "seed")
+                     .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+                     .groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "shift")).alias("places")), "benchmark-hits")
+    hits = (texts.join(places, "doc_id").select("doc_id", word_hashes(F.col("text")).alias("words"), "places")
+            .select("doc_id", "words", F.inline("places")).join(items, "item_id")
             .select("doc_id", "item_id", "shift",
                     F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.size("item")).alias("part"),
                     F.slice("item", F.greatest(-F.col("shift"), F.lit(0)) + 1, F.size("item")).alias("item")))
@@ -76,7 +84,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
             .distinct())
 
 
-def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` less the documents that overlap a benchmark item. All other rows, also without a ``doc_id``, stay as they are."""
-    leaks = benchmark_overlaps(docs, benchmark, doc_id, text).select(F.col("doc_id").alias("_leak_id")).distinct()
-    return docs.join(leaks, docs[doc_id] == leaks["_leak_id"], "left_anti")
+def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` less those whose text overlaps a benchmark item, whatever their ``doc_id``. All other rows stay as they are."""
+    prints = docs.select(F.xxhash64(text).alias("print"), F.col(text).alias("text"))
+    leaks = benchmark_overlaps(prints, benchmark, "print", "text").select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(leaks, F.xxhash64(docs[text]) == leaks["_leak"], "left_anti")

@@ -198,7 +198,8 @@ def language_of(text: Column, model: LanguageModel, penalty: float = 12.0) -> Co
             texts = batch.fillna("").tolist()
             yield pd.Series([x[0] for s in by_size(texts) for x in label_texts(model, texts[s], penalty)], dtype=object)
 
-    return find(text)
+    # A column used twice, as in a filter and a result, is then still worked out once.
+    return find.asNondeterministic()(text)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text",

@@ -1,10 +1,11 @@
+import itertools
 import random
 
 import numpy as np
 from xxhash import xxh64_intdigest
 
 from cartwheel.llm.components import connected_components
-from cartwheel.llm.decontaminate import benchmark_overlaps, without_benchmark_text
+from cartwheel.llm.decontaminate import MASKS, benchmark_overlaps, without_benchmark_text
 from cartwheel.llm.line_chunks import multi_line_chunks, without_repeated_passages
 from cartwheel.llm.piecewise_hash import likeness, piecewise_hash
 from cartwheel.llm.simhash import fingerprint_links, near_duplicates, shingle_hashes, simhash
@@ -139,6 +140,24 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, make_docs, odd_
     assert benchmark_overlaps(make_docs([]), benchmark).count() == 0
 
 
+def test_masks_reach_every_overlap_with_up_to_five_replaced_words():
+    for replaced in range(1, 6):
+        n = 12 + 3 * replaced  # the shortest overlap with so many, which begins and ends with equal words
+        places = np.array(list(itertools.combinations(range(1, n - 1), replaced)))
+        equal = np.ones((len(places), n), bool)
+        np.put_along_axis(equal, places, False, axis=1)
+        agrees = [equal[:, [at + i for i, c in enumerate(mask) if c == "1"]].all(axis=1) for mask in MASKS for at in range(n - len(mask) + 1)]
+        assert np.any(agrees, axis=0).all()
+
+
+def test_benchmark_passages_without_blanks_and_under_a_repeated_id(spark, make_docs):
+    item = "".join(chr(0x4E00 + i * 37) for i in range(25))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = [(1, f"x{item[:9]}一{item[10:]}。"), (1, "a clean text"), (None, item), (2, item[:11])]
+    assert {(r["n_words"], r["same_words"]) for r in benchmark_overlaps(make_docs(rows[:1]), benchmark).collect()} == {(25, 24)}
+    assert sorted(r["text"] for r in without_benchmark_text(make_docs(rows), benchmark).collect()) == ["a clean text", item[:11]]
+
+
 def test_piecewise_hashes_follow_shared_text(spark):
     rng = random.Random(8)
     one, other = sentence(rng, 900), sentence(rng, 900)
