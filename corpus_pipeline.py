@@ -19,14 +19,15 @@ from cartwheel.sources.tables import read_table, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out documents whose language cannot be told: those without text or without a letter.
+    """Leaves out documents whose language cannot be told, those without text or without a letter, and fills in ``lang`` where it is missing.
 
     Where no document has a label there is no language to learn, and every text with a letter stays.
     """
     model = fit_languages(docs)
     if not model.langs:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_of(F.col("text"), model) != UNDETERMINED)
+    known = docs.withColumn("_language", language_of(F.col("text"), model)).where(F.col("_language") != UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "_language")).drop("_language")
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
