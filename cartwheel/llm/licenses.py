@@ -7,6 +7,8 @@ candidates, and only the text around these goes through the slower approximate m
 
 from __future__ import annotations
 
+import bisect
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -46,7 +48,7 @@ def find_notices(text: str, phrases: list[Phrase]) -> tuple[int, list[dict]]:
     """The number of words, and every match in order of its place."""
     words = text.encode("utf-8").translate(TO_WORDS).split()
     line = f" {b' '.join(words).decode('utf-8')} "
-    found = []
+    found, starts = [], []
     for phrase in phrases:
         places = set()
         for shift, seed in phrase.seeds:
@@ -61,7 +63,8 @@ def find_notices(text: str, phrases: list[Phrase]) -> tuple[int, list[dict]]:
             match = phrase.fuzzy.search(line, max(0, place - phrase.errors), place + len(phrase.text) + phrase.errors + 1)
             if match:
                 seen = match.start() + phrase.errors
-                found.append({"label": phrase.label, "first_word": line.count(" ", 0, match.start()) - 1,
+                starts = starts or list(itertools.accumulate((len(w) + 1 for w in line[1:-1].split(" ")), initial=1))
+                found.append({"label": phrase.label, "first_word": bisect.bisect_left(starts, match.start()),
                               "n_words": match[0].count(" ") + 1, "errors": sum(match.fuzzy_counts), "found": match[0]})
     return len(words), sorted(found, key=lambda m: (m["first_word"], m["label"]))
 
