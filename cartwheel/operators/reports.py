@@ -277,3 +277,23 @@ def device_reason_matrix(cleaned: DataFrame) -> DataFrame:
                            percent(F.col("abandoned_carts"), device_total).alias("share_of_device"),
                            "lost_revenue", "avg_lost_value")
             .orderBy("device_type", "abandonment_category"))
+
+
+def conversion_cube(cleaned: DataFrame) -> DataFrame:
+    """Carts, conversion and revenue by device, cart size, registered or guest shopper and category, with the subtotals of every choice of these.
+
+    NULL in a dimension stands for all its values. Carts are counted once, by
+    all dimensions; the subtotals add up those few rows. A category and its group count as one dimension.
+    """
+    category = F.struct("category_group", "primary_category").alias("category")
+    finest = valid_rows(cleaned).groupBy("device_type", "cart_size_category", "is_registered_user", category).agg(
+        _n().alias("carts"), count_if(is_completed()).alias("completed"), count_if(is_abandoned()).alias("abandoned"),
+        _sum28("revenue").alias("revenue"), _sum28("potential_revenue").alias("lost"), _sum28("cart_value").alias("value"))
+    n = F.sum("carts")
+    return finest.cube("device_type", "cart_size_category", "is_registered_user", "category").agg(
+        n.alias("Total_Carts"), F.sum("completed").alias("Completed_Carts"), F.sum("abandoned").alias("Abandoned_Carts"),
+        percent(F.sum("abandoned"), n).alias("Abandonment_Rate"), percent(F.sum("completed"), n).alias("Conversion_Rate"),
+        _sum28("revenue").alias("Total_Revenue"), _sum28("lost").alias("Lost_Revenue"),
+        ratio(unscaled_sum(F.col("value"), 2), n, 2, 6, 22).alias("Avg_Cart_Value"),
+    ).where("Total_Carts > 0").select("device_type", "cart_size_category", "is_registered_user", "category.*", "Total_Carts", "Completed_Carts", "Abandoned_Carts",
+                                      "Abandonment_Rate", "Conversion_Rate", "Total_Revenue", "Lost_Revenue", "Avg_Cart_Value")

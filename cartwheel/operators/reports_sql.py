@@ -218,3 +218,9 @@ DEVICE_REASON_MATRIX_SQL = _with_cleaned(f"""SELECT device_type, abandonment_cat
   {q.percent('COUNT(*)', 'SUM(COUNT(*)) OVER (PARTITION BY device_type)')} AS share_of_device,
   {_rev('potential_revenue')} AS lost_revenue, {_m6('potential_revenue', 2)} AS avg_lost_value
 {_valid(AB)} GROUP BY device_type, abandonment_category ORDER BY device_type, abandonment_category""")
+
+CONVERSION_CUBE_SQL = _with_cleaned(f"""SELECT device_type, cart_size_category, is_registered_user, category_group, primary_category,
+  CAST(COUNT(*) AS BIGINT) AS Total_Carts, {q.count_if(DONE)} AS Completed_Carts, {q.count_if(AB)} AS Abandoned_Carts,
+  {q.percent(q.count_if(AB), 'COUNT(*)')} AS Abandonment_Rate, {q.percent(q.count_if(DONE), 'COUNT(*)')} AS Conversion_Rate,
+  {_rev('revenue')} AS Total_Revenue, {_rev('potential_revenue')} AS Lost_Revenue, {_m6('cart_value', 2)} AS Avg_Cart_Value
+{_valid()} GROUP BY CUBE (device_type, cart_size_category, is_registered_user, (category_group, primary_category))""")

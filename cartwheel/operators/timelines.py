@@ -105,3 +105,52 @@ def recovery_uplift(actions: DataFrame, staged: DataFrame, main: DataFrame, join
     return sent.select("action").distinct().join(totals, "action", "left").select(
         "action", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("followed_up_carts", "recovered_carts")],
         *[F.coalesce(c, F.lit(0)).cast("decimal(28,2)").alias(c) for c in money])
+
+
+def time_to_next_purchase(cleaned: DataFrame) -> DataFrame:
+    """For each abandonment reason, the estimated share of carts whose shopper has not bought again after so many days.
+
+    This is the Kaplan-Meier estimate: a shopper who has not returned yet counts as being away for as long as
+    the data reach, and then leaves the count. There is a row for each number of whole days after which somebody returned.
+    """
+    carts = later_purchases(cleaned)
+    end = cleaned.where("has_valid_data AND user_id IS NOT NULL").agg(F.max("event_timestamp").alias("end"))
+    waited = F.coalesce("next_purchase_at", "end") - F.col("left_at")
+    # The last time is a single row.
+    by_day = (carts.join(F.broadcast(end)).select("abandonment_category", F.extract(F.lit("DAY"), waited).cast("int").alias("days"), "next_cart_id")
+              .groupBy("abandonment_category", "days").agg(F.count("*").alias("carts"), F.count("next_cart_id").alias("returned")))
+    # From here on there is a row for each reason and day.
+    reason = Window.partitionBy("abandonment_category")
+    left = by_day.withColumn("at_risk", F.sum("carts").over(reason.orderBy(F.desc("days")))).where("returned > 0")
+    stays = F.collect_list(1 - F.col("returned") / F.col("at_risk")).over(reason.orderBy("days"))
+    return left.select("abandonment_category", "days", "at_risk", "returned", F.aggregate(stays, F.lit(1.0), lambda a, b: a * b).alias("share_away"))
+
+
+def shared_accounts(main: DataFrame) -> DataFrame:
+    """For each account its sessions, how many of them overlap another one, the most at one time, and since when.
+
+    A session ends at the cart's event time and lasts its minutes; sessions that only touch do not overlap. Each
+    session is dealt to the hours that it reaches into and compared there, so an account with very many sessions is worked on by many tasks.
+    """
+    start = F.col("event_timestamp") - F.make_dt_interval(mins=F.col("session_duration_minutes"))
+    sessions = (main.where("user_id IS NOT NULL AND event_timestamp IS NOT NULL AND session_duration_minutes > 0")
+                .select("user_id", "cart_id", start.alias("start"), F.col("event_timestamp").alias("end")))
+    hours = F.sequence(F.date_trunc("hour", "start").cast("timestamp_ntz"), F.date_trunc("hour", F.col("end") - F.expr("INTERVAL '0.000001' SECOND")).cast("timestamp_ntz"), F.expr("INTERVAL 1 HOUR"))
+    parts = sessions.withColumn("hour", F.explode(hours))
+
+    in_hour = Window.partitionBy("user_id", "hour")
+    in_order = in_hour.orderBy("start", "end", "cart_id")
+    overlaps = ((F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) > F.col("start"))
+                | (F.lead("start").over(in_order) < F.col("end")))
+    counted = (parts.select("user_id", "cart_id", F.coalesce(overlaps, F.lit(False)).alias("overlaps"))
+               .groupBy("user_id", "cart_id").agg(F.max("overlaps").alias("overlaps"))
+               .groupBy("user_id").agg(F.count("*").alias("sessions"), F.count_if("overlaps").alias("overlapping_sessions")))
+
+    # One more from the start on, one less from the end on; at one moment the ends come first.
+    steps = parts.select("user_id", "hour", F.inline(F.array(
+        F.struct(F.greatest("start", "hour").alias("at"), F.lit(1).alias("step")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))))
+    running = F.sum("step").over(in_hour.orderBy("at", "step").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    most = (steps.select("user_id", "hour", F.struct((-running).alias("less"), "at").alias("most"))
+            .groupBy("user_id").agg(F.min("most").alias("most")).select(F.col("user_id").alias("account"), "most"))
+    return (counted.join(most, F.col("user_id") == F.col("account"))
+            .select("user_id", "sessions", "overlapping_sessions", (-F.col("most.less")).alias("most_at_once"), F.col("most.at").alias("most_since")))

@@ -55,3 +55,30 @@ SELECT action, COUNT(*) FILTER (followed) AS followed_up_carts, COUNT(*) FILTER
   {_total('lost_before', 'followed AND NOT still')} AS recovered_lost_before,
   {_total('revenue', 'followed AND NOT still')} AS recovered_revenue
 FROM pairs GROUP BY action"""
+
+TIME_TO_NEXT_PURCHASE_SQL = f"""WITH last_event AS (
+  SELECT max(event_timestamp) AS latest FROM ({cleaned_sql('main_cart_events')}) WHERE has_valid_data AND user_id IS NOT NULL
+), waits AS (
+  SELECT abandonment_category, next_cart_id IS NOT NULL AS back,
+    CAST(epoch_us(COALESCE(next_purchase_at, latest)) - epoch_us(left_at) AS BIGINT) // 86400000000 AS days
+  FROM ({LATER_PURCHASES_SQL}), last_event
+), steps AS (
+  SELECT w.abandonment_category, w.days, COUNT(*) AS returned,
+    (SELECT COUNT(*) FROM waits o WHERE o.abandonment_category = w.abandonment_category AND o.days >= w.days) AS at_risk
+  FROM waits w WHERE back GROUP BY ALL
+)
+SELECT abandonment_category, CAST(days AS INTEGER) AS days, at_risk, returned,
+  list_reduce(list_prepend(CAST(1 AS DOUBLE), list(1 - returned / at_risk) OVER (PARTITION BY abandonment_category ORDER BY days)), lambda a, b: a * b) AS share_away
+FROM steps"""
+
+SHARED_ACCOUNTS_SQL = """WITH sessions AS (
+  SELECT cart_id, user_id, event_timestamp - to_minutes(session_duration_minutes) AS starts, event_timestamp AS ends
+  FROM main_cart_events WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL AND session_duration_minutes > 0
+), compared AS (
+  SELECT s.cart_id, s.user_id, s.starts, COUNT(*) FILTER (o.cart_id <> s.cart_id) AS others,
+    COUNT(*) FILTER (o.starts <= s.starts) AS at_start
+  FROM sessions s JOIN sessions o ON o.user_id = s.user_id AND o.starts < s.ends AND s.starts < o.ends GROUP BY ALL
+)
+SELECT user_id, COUNT(*) AS sessions, COUNT(*) FILTER (others > 0) AS overlapping_sessions, MAX(at_start) AS most_at_once,
+  arg_min(starts, (-at_start, starts)) AS most_since
+FROM compared GROUP BY user_id"""

@@ -299,6 +299,7 @@ quality_score_distribution = _report(reports.quality_score_distribution, "Carts
 daily_reason_trend = _report(reports.daily_reason_trend, "Daily abandoned carts and losses per reason category.")
 device_reason_matrix = _report(reports.device_reason_matrix,
                                "Abandoned carts per device type and reason category, with shares per device.")
+conversion_cube = _report(reports.conversion_cube, "Conversion and revenue by four dimensions with all their subtotals.")
 approx_daily_unique_users = _report(approx.approx_daily_unique_users, "Approximate distinct shoppers per day.")
 cart_value_percentiles = _report(approx.cart_value_percentiles, "Approximate median and p90 cart value per group.")
 
@@ -315,6 +316,16 @@ def later_purchase_after_abandonment(spark: SparkSession, folder: str, now: dt.d
     return timelines.later_purchases(_cleaned(spark, folder, now))
 
 
+def time_to_next_purchase(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """How long shoppers take to buy again after leaving a cart, by reason."""
+    return timelines.time_to_next_purchase(_cleaned(spark, folder, now))
+
+
+def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose sessions overlap, which shows that several people use them at once."""
+    return timelines.shared_accounts(_main(spark, folder))
+
+
 def abandonment_propensity_scores(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
     """Fit the abandonment model on all valid carts, store it, and score every valid cart."""
     return abandonment_propensity(_cleaned(spark, folder, now), work_folder(spark, "propensity-model"))

@@ -31,6 +31,9 @@ CASES = {
     "guarded_upsert_main_carts": (jobs.guarded_upsert_main_carts, merge_sql.GUARDED_UPSERTED_MAIN_SQL, False),
     "incremental_daily_refresh": (jobs.daily_summary_after_upsert, jobs_sql.INCREMENTAL_DAILY_SUMMARY_SQL, False),
     "incremental_summary_refresh": (jobs.summaries_after_upsert, jobs_sql.SUMMARIES_AFTER_UPSERT_SQL, False),
+    "time_to_next_purchase": (jobs.time_to_next_purchase, timelines_sql.TIME_TO_NEXT_PURCHASE_SQL, False),
+    "shared_accounts": (jobs.shared_accounts, timelines_sql.SHARED_ACCOUNTS_SQL, False),
+    "conversion_cube": (jobs.conversion_cube, reports_sql.CONVERSION_CUBE_SQL, False),
     "cart_id_collisions": (jobs.cart_id_collisions, merge_sql.CART_ID_COLLISIONS_SQL, False),
     "daily_summary": (jobs.daily_summary, reports_sql.DAILY_SUMMARY_SQL, False),
     "category_performance": (jobs.category_performance, reports_sql.CATEGORY_PERFORMANCE_SQL, False),
