@@ -21,13 +21,15 @@ REPLACED_COSTS = 2
 MOST_BROADCAST_SEEDS = 3_000_000
 
 
-#: Letters of scripts that put no blanks between words. Each counts as a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Letters of scripts that put no blanks between words: Thai and Lao, Myanmar, Khmer, Japanese kana, Chinese characters. Each counts as a word.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\x{20000}-\x{3FFFF}]"
 
 
 def word_hashes(text: Column) -> Column:
     """Hashes of the words (letters and digits, any case) of a text; null and empty texts have none."""
-    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(F.coalesce(text, F.lit("")))
+    # Each of these letters takes three bytes or more, so most texts need no search for them.
+    unspaced = (F.octet_length(text) >= F.length(text) + 2) & text.rlike(UNSPACED)
+    spaced = F.when(unspaced, F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(F.coalesce(text, F.lit("")))
     words = F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     return F.transform(words, lambda w: F.xxhash64(w))
 

@@ -119,8 +119,9 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         F.col("doc_id").alias("_removed_id"), F.col("print").alias("_removed_print"), F.col("removed").alias("_removed"))
     lines = F.split(docs[text], "\n", -1)
     size = lambda r: F.length(F.array_join(F.slice(lines, r["start"] + 1, r["stop"] - r["start"]), "\n"))
-    ranges = F.filter(removed["_removed"], lambda r: size(r) >= LEAST_CHARS)
-    joined = docs.join(removed, (docs[doc_id] == removed["_removed_id"]) & (F.xxhash64(docs[text]) == removed["_removed_print"]), "left")
+    joined = (docs.join(removed, (docs[doc_id] == removed["_removed_id"]) & (F.xxhash64(docs[text]) == removed["_removed_print"]), "left")
+              .withColumn("_removed_ranges", F.filter(removed["_removed"], lambda r: size(r) >= LEAST_CHARS)))
+    ranges = F.col("_removed_ranges")  # a column of its own, as it is looked up for every line
     kept = F.filter(lines, lambda line, i: ~F.exists(ranges, lambda r: (i >= r["start"]) & (i < r["stop"])))
     columns = [F.when(ranges.isNull(), docs[c]).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else docs[c]
                for c in docs.columns]
