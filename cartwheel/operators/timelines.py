@@ -74,6 +74,30 @@ def later_purchases(cleaned: DataFrame) -> DataFrame:
         F.col("next.event_timestamp").alias("next_purchase_at"), F.col("next.revenue").alias("next_revenue"))
 
 
+def first_sent(actions: DataFrame) -> DataFrame:
+    """When each kind of follow-up was first sent for a cart."""
+    return (actions.where(F.col("sent_at").isNotNull())
+            .groupBy("cart_id", F.coalesce("action", F.lit("Unknown")).alias("action")).agg(F.min("sent_at").alias("sent_at")))
+
+
+def timed_versions(staged: DataFrame, main: DataFrame) -> DataFrame:
+    """Landed and stored versions of carts that have an id and a time."""
+    return typed_events(staged).unionByName(typed_events(main)).where("cart_id IS NOT NULL AND event_timestamp IS NOT NULL")
+
+
+def followed_up_carts(sent: DataFrame, versions: DataFrame, join_options: dict | None = None) -> DataFrame:
+    """The abandoned carts of ``sent`` with their highest-ranked version up to that time (``before``) and beyond it (``after``, or null)."""
+    # One row per cart, so that a cart with very many versions can be spread over tasks.
+    by_cart = sent.groupBy(F.col("cart_id").alias("a_cart_id")).agg(F.collect_list(F.struct("action", "sent_at")).alias("sent"))
+    state = rank_key()
+    return (lookup_join(versions, by_cart, "cart_id", "a_cart_id", "inner", **(join_options or {}))
+            .select("cart_id", "event_timestamp", state.alias("state"), F.inline("sent"))
+            .groupBy("cart_id", "action", "sent_at")
+            .agg(F.max(F.when(F.col("event_timestamp") <= F.col("sent_at"), F.col("state"))).alias("before"),
+                 F.max(F.when(F.col("event_timestamp") > F.col("sent_at"), F.col("state"))).alias("after"))
+            .where("before.abandoned"))
+
+
 def recovery_uplift(actions: DataFrame, staged: DataFrame, main: DataFrame, join_options: dict | None = None) -> DataFrame:
     """For each kind of follow-up: carts followed up and recovered, and what they had lost before and after.
 
@@ -81,18 +105,8 @@ def recovery_uplift(actions: DataFrame, staged: DataFrame, main: DataFrame, join
     state before and after is its highest-ranked version up to that time and
     beyond it; a cart without a later version stays as it was. Only carts that were abandoned count as followed up.
     """
-    sent = (actions.where(F.col("sent_at").isNotNull())
-            .groupBy("cart_id", F.coalesce("action", F.lit("Unknown")).alias("action")).agg(F.min("sent_at").alias("sent_at")))
-    # One row per cart, so that a cart with very many versions can be spread over tasks.
-    by_cart = sent.groupBy(F.col("cart_id").alias("a_cart_id")).agg(F.collect_list(F.struct("action", "sent_at")).alias("sent"))
-    versions = typed_events(staged).unionByName(typed_events(main)).where("cart_id IS NOT NULL AND event_timestamp IS NOT NULL")
-    state = rank_key()
-    sides = (lookup_join(versions, by_cart, "cart_id", "a_cart_id", "inner", **(join_options or {}))
-             .select("cart_id", "event_timestamp", state.alias("state"), F.inline("sent"))
-             .groupBy("cart_id", "action")
-             .agg(F.max(F.when(F.col("event_timestamp") <= F.col("sent_at"), F.col("state"))).alias("before"),
-                  F.max(F.when(F.col("event_timestamp") > F.col("sent_at"), F.col("state"))).alias("after"))
-             .where("before.abandoned").withColumn("after", F.coalesce("after", "before")))
+    sent = first_sent(actions)
+    sides = followed_up_carts(sent, timed_versions(staged, main), join_options).withColumn("after", F.coalesce("after", "before"))
     recovered = ~F.coalesce("after.abandoned", F.lit(False))
     money = {
         "lost_before": F.col("before.potential_revenue"),

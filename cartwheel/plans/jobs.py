@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import approx, baskets, checks, enrich, merge, profile, reach, reports, summaries, timelines
 from cartwheel.operators.clean import clean_carts
+from cartwheel.operators.matching import carts_to_match, group_balance, matched_carts, recovery_rates
 from cartwheel.operators.propensity import abandonment_propensity
+from cartwheel.operators.shifts import MIN_GAIN, abandonment_rate_shifts
 from cartwheel.plans import hourly
 from cartwheel.plans.incremental import both_summaries, incremental_daily_refresh, incremental_summary_refresh
 from cartwheel.schemas import EVENT_COLUMNS
@@ -195,6 +197,16 @@ def cart_recovery_uplift(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.recovery_uplift(read_table(spark, folder, "recovery_actions"), _staged_with_files(spark, folder), _main(spark, folder))
 
 
+def matched_recovery_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Every followed-up cart beside a similar one that nobody followed up; logs how alike both groups are and what each recovered."""
+    carts = carts_to_match(read_table(spark, folder, "recovery_actions"), _staged_with_files(spark, folder), _main(spark, folder))
+    found = written(matched_carts(carts), "matched-carts")
+    for title, frame in (("differences in standard deviations", group_balance(carts, found)), ("recovery rates", recovery_rates(found))):
+        log.info("%s: %s", title, [r.asDict() for r in frame.collect()])
+    return found.select("action", "cart_id", "left_at", "recovered", F.col("match.cart_id").alias("match_cart_id"),
+                        F.col("match.left_at").alias("match_left_at"), F.col("match.recovered").alias("match_recovered"))
+
+
 def enrich_and_merge_current_carts(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
     """Enrich the current carts and merge them straight into main, without landing a file."""
     store = _store_with_main(spark, folder, "enrich-merge")
@@ -326,6 +338,11 @@ def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.shared_accounts(_main(spark, folder))
 
 
+def abandonment_shifts(spark: SparkSession, folder: str, now: dt.datetime = AS_OF, min_gain: float = MIN_GAIN) -> DataFrame:
+    """Periods of steady abandonment per device type and product category, to see when a rate shifted."""
+    return abandonment_rate_shifts(_cleaned(spark, folder, now), min_gain)
+
+
 def abandonment_propensity_scores(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
     """Fit the abandonment model on all valid carts, store it, and score every valid cart."""
     return abandonment_propensity(_cleaned(spark, folder, now), work_folder(spark, "propensity-model"))
