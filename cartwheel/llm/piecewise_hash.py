@@ -9,7 +9,8 @@ that size; two fingerprints can be compared if they have a block size in common.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 7
@@ -51,6 +52,19 @@ def piecewise_hash(text: str) -> str:
     return f"{1 << bits}:{signature(rolled, ends)}:{signature(rolled, wider)}"
 
 
+def fingerprints(docs: DataFrame, text: str = "text", into: str = "fingerprint") -> DataFrame:
+    """All rows and columns of ``docs``, and the fingerprint of the whole text in the column ``into``.
+
+    A null counts as an empty text. Equal texts have equal fingerprints, and rows keep their order and their
+    partitions, so the work is spread as the texts are. A column that is already called ``into`` is replaced.
+    """
+    @F.pandas_udf("string")
+    def marks(texts: pd.Series) -> pd.Series:
+        return texts.map(piecewise_hash)
+
+    return docs.withColumn(into, marks(F.coalesce(F.col(text), F.lit(""))))
+
+
 def likeness(one: Column, other: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1: 1 less the edit distance of their signatures as a share of the longer one.
 

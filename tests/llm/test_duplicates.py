@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.decontaminate import MASKS, benchmark_overlaps, without_benchmark_text
 from cartwheel.llm.line_chunks import multi_line_chunks, without_repeated_passages
-from cartwheel.llm.piecewise_hash import likeness, piecewise_hash
+from cartwheel.llm.piecewise_hash import fingerprints, likeness, piecewise_hash
 from cartwheel.llm.simhash import fingerprint_links, near_duplicates, shingle_hashes, simhash
 
 
@@ -169,3 +169,34 @@ def test_piecewise_hashes_follow_shared_text(spark):
     assert found[2] > 0.9 and 0.4 < found[3] < 0.9 and found[4] < 0.25 and found[5] == 0 and found[8] is None and found[9] == 1
     assert all(m is None or len(m) < 150 for m in marks)
     assert np.mean([len(m.split(":")[1]) for m in marks[:5]]) > 20
+
+
+def plain_fingerprint(text):
+    """The same fingerprint, byte by byte: chunk ends depend on the last seven bytes only."""
+    data, mask = text.encode(), 0xFFFFFFFF
+    def mixed(i):
+        h = sum((b + 1) * 0x9E3779B1 * pow(0x01000193, back, 1 << 32) for back, b in enumerate(reversed(data[max(0, i - 6):i + 1]))) & mask
+        h = (h ^ (h >> 15)) * 0x85EBCA6B & mask
+        return h ^ (h >> 13)
+    hashes = [mixed(i) for i in range(len(data))]
+    bits = max(2, (len(data) // 64).bit_length() - 2)
+    while sum(h % (1 << bits) == 0 for h in hashes) >= 64:
+        bits += 1
+    letters, parts = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", []
+    for size in (1 << bits, 2 << bits):
+        chunks = [0]
+        for i, h in enumerate(hashes):
+            chunks[-1] = (chunks[-1] + h) & mask
+            if h % size == 0 and len(chunks) < 64 and i < len(hashes) - 1:
+                chunks.append(0)
+        parts.append("".join(letters[c * 0xC2B2AE35 % (1 << 32) >> 26] for c in chunks))
+    return f"{1 << bits}:{parts[0]}:{parts[1]}"
+
+
+def test_fingerprints_of_a_table_equal_a_plain_version(spark):
+    draw = random.Random(3)
+    texts = ["a", "ß" * 5, "ab" * 400] + ["".join(draw.choice("abcdé \n") for _ in range(n)) for n in (6, 7, 8, 100, 999, 5000)]
+    rows = [(i, t, "old") for i, t in enumerate(texts + [texts[-1], "", None])]
+    found = fingerprints(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")).collect()
+    assert [r["fingerprint"] for r in found] == [plain_fingerprint(t) for t in texts + texts[-1:]] + ["4::", "4::"]
+    assert fingerprints(spark.createDataFrame([], "text string")).count() == 0
