@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators.checks import batch_time
+from cartwheel.operators.profile import roundtrip_check
 from cartwheel.plans import hourly
 from cartwheel.schemas import EVENT, EVENT_COLUMNS, TABLES
 from cartwheel.session import work_folder
@@ -166,3 +167,18 @@ def test_a_growing_main_table_keeps_one_file_per_bucket(spark, sf001, tmp_path,
         counts.append(entry["bucket"]["buckets"])
         assert len(files) <= counts[-1]
     assert counts[0] < counts[1] == counts[2]
+
+
+def test_records_are_written_one_by_one(spark):
+    df = spark.range(9).select(F.col("id").alias("cart_id")).coalesce(1)
+    folder = write_cart_batch(df, work_folder(spark, "streamed-batch"), NOW, records_per_file=4).replace("file:", "")
+    files = [open(os.path.join(folder, n)).read() for n in sorted(os.listdir(folder)) if n.endswith(".json")]
+    assert [[r["cart_id"] for r in json.loads(text)] for text in files] == [[0, 1, 2, 3], [4, 5, 6, 7], [8]]
+    assert [len(text.splitlines()) for text in files] == [4, 4, 1]
+
+
+def test_round_trip_check_counts_copies_in_one_pass(spark):
+    written, back = (spark.createDataFrame(rows, "cart_id int, reason string") for rows in ([(1, "a"), (1, "a"), (None, None), (2, "b")], [(1, "a"), (None, None), (3, "c")]))
+    check = roundtrip_check(written, back)
+    assert check.first().asDict() == {"rows_written": 4, "rows_read": 3, "missing": 2, "extra": 1, "equal": False}
+    assert "Join" not in check._jdf.queryExecution().executedPlan().toString()
