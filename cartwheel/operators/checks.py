@@ -21,9 +21,11 @@ def landed_batch_validation(landed: DataFrame) -> DataFrame:
     """One row per landed file: name check, batch time, counts of records, NULL keys, repeats, missing and late times.
 
     Identical records are grouped first (their copy counts become weights),
-    then folded per file; both aggregations are partial before their shuffles.
+    then folded per file. Most records differ, so they are shuffled before they are
+    grouped: the tasks that read the table would otherwise keep nearly all they read in memory.
     """
-    groups = landed.groupBy("source_file", *EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    keys = ["source_file", *EVENT_COLUMNS]
+    groups = landed.repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies"))
     w = F.col("__copies")
     bt = batch_time(F.col("source_file"))
     late = F.col("event_timestamp") < bt - F.expr("INTERVAL 1 HOUR")

@@ -73,3 +73,7 @@ def test_second_upsert_reads_main_bucketed_without_shuffling_it(spark, sf001):
     scans = [line for line in text.splitlines() if "main_cart_events" in line or "cartwheel_" in line]
     assert any("Bucketed: true" in line for line in scans), text
     assert text.count("Exchange hashpartitioning") == 1, text
+
+
+def test_records_are_shuffled_before_they_are_compared(spark, sf001):
+    assert "REPARTITION_BY_COL" in plan(jobs.landed_batch_validation(spark, sf001))
