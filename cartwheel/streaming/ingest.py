@@ -22,17 +22,14 @@ from cartwheel.sources.store import TableStore
 from cartwheel.streaming.source import applied, landed_stream, mark_key, run
 
 
-# New files taken into one micro-batch at most, so a large backlog is worked off in bounded steps.
-MAX_FILES_PER_TRIGGER = 1000
-
-
 def ingest_stream(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
-                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, once: bool = True,
+                  max_files_per_trigger: int | None = None, once: bool = True,
                   name: str = "cart_ingest", refresh: bool = True):
     """Start (or resume from ``checkpoint``) the ingest of new batch files into ``store``.
 
     With ``once`` every file available now is applied and the call returns;
-    otherwise the query keeps running with an hourly trigger.
+    otherwise the query keeps running with an hourly trigger. Each micro-batch writes the main and
+    reporting tables anew, so a backlog is taken as one unless ``max_files_per_trigger`` splits it.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         now = wall_clock()

@@ -1,6 +1,7 @@
 """The ingest stream on made-up batch files: restarts apply each file once and the guard ignores file order."""
 
 import datetime as dt
+import inspect
 import os
 import tempfile
 from decimal import Decimal as D
@@ -111,3 +112,7 @@ def test_a_batch_landed_again_reaches_main(spark):
     write_cart_batch(spark.createDataFrame([_event(1, 1, 5), _event(2, 2, 6)], EVENT), landing, stamp)
     assert _ingested(spark, landing, root, f"{root}/one") == [(1, 5), (2, 6)]
     assert read_cart_files(spark, landing).count() == 2
+
+
+def test_a_backlog_is_merged_in_one_step():
+    assert inspect.signature(ingest_stream).parameters["max_files_per_trigger"].default is None
