@@ -32,7 +32,8 @@ def joined_visits(carts: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame
     """The carts of visits, after visits with at most ``gap_minutes`` between them have become one.
 
     Visits that start in the same hour are joined first. That leaves a few for each shopper and hour, so that even
-    a shared account with very many events is short when its hours are put in order.
+    a shared account with very many events is short when its hours are put in order. Only times and keys are needed
+    for that. Versions are moved once, to the starts of the visits that their cart is in.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
 
@@ -43,10 +44,15 @@ def joined_visits(carts: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame
         return (rows.withColumn("opened", F.when(opens, F.col("visit_start")))
                 .withColumn(name, F.max("opened").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).drop("opened"))
 
-    carts = first_start(carts.withColumn("hour", hour_number(F.col("visit_start"))), Window.partitionBy("user_id", "hour"), "in_hour").drop("hour")
-    by_hour = carts.groupBy("user_id", F.col("in_hour").alias("visit_start")).agg(F.max("visit_end").alias("visit_end"))
+    times = carts.select("user_id", "cart_id", "visit_start", "visit_end", hour_number(F.col("visit_start")).alias("hour"))
+    times = first_start(times, Window.partitionBy("user_id", "hour"), "in_hour")
+    by_hour = times.groupBy("user_id", F.col("in_hour").alias("visit_start")).agg(F.max("visit_end").alias("visit_end"))
     starts = first_start(by_hour, Window.partitionBy("user_id"), "start").select("user_id", F.col("visit_start").alias("in_hour"), "start")
-    return (carts.join(starts, ["user_id", "in_hour"]).groupBy("user_id", F.col("start").alias("visit_start"), "cart_id")
+    by_cart = (times.select("user_id", "cart_id", "in_hour").distinct().join(starts, ["user_id", "in_hour"])
+               .groupBy("user_id", "cart_id").agg(F.collect_set("start").alias("starts")))
+    # The visit of a row is the last one of its cart that had begun by then.
+    start = F.array_max(F.filter("starts", lambda s: s <= F.col("visit_start")))
+    return (carts.join(by_cart, ["user_id", "cart_id"]).withColumn("start", start).groupBy("user_id", F.col("start").alias("visit_start"), "cart_id")
             .agg(F.max("visit_end").alias("visit_end"), F.max("version").alias("version"))
             .select("user_id", "visit_start", "visit_end", "cart_id", "version"))
 
@@ -73,10 +79,13 @@ def visit_stream(spark: SparkSession, landing: str, store: TableStore, checkpoin
         key = mark_key(spark, checkpoint, f"{table}:batch")
         if applied(store, key, batch_id):
             return
-        new = written(joined_visits(single_events(landed), gap_minutes), "new-visits")
+        new = joined_visits(single_events(landed), gap_minutes)
         if not store.has(table):
-            store.replace({carts_table: new, table: visit_totals(new)}, marks={key: batch_id})
+            base, path = store.snapshot(), store.write_folder(carts_table, new)
+            totals = store.write_folder(table, visit_totals(spark.read.schema(new.schema).parquet(path)))
+            store.publish({carts_table: store.entry_for(carts_table, path), table: store.entry_for(table, totals)}, {key: batch_id}, base)
             return
+        new = written(new, "new-visits")
         shoppers, carts = new.select("user_id").distinct(), store.read(carts_table)
         known = carts.join(shoppers, "user_id", "left_semi")
         changed = written(joined_visits(known.unionByName(new), gap_minutes), "changed-visits")

@@ -1,11 +1,12 @@
 """Shoppers' visits, from batch files made up for the test."""
 
 import json
+import re
 
 import pytest
 
 from cartwheel.sources.store import TableStore
-from cartwheel.streaming.visits import visit_stream
+from cartwheel.streaming.visits import joined_visits, single_events, visit_stream
 
 # Shopper, cart, time, abandoned, revenue, lost revenue.
 FILES = {
@@ -39,3 +40,15 @@ def test_any_file_order_and_restarts_give_the_same_visits(spark, tmp_path, order
     # A new checkpoint reads all files again.
     visit_stream(spark, str(landing), store, str(tmp_path / "other-checkpoint"), max_files_per_trigger=1)
     assert listed(store) == VISITS
+
+
+def test_versions_are_shuffled_once(spark, tmp_path):
+    spark.range(3).selectExpr("id AS user_id", "id AS cart_id", "TIMESTAMP_NTZ'2025-03-01' AS event_timestamp").write.parquet(str(tmp_path / "events"))
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joined_visits(single_events(spark.read.parquet(str(tmp_path / "events"))))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    # Joined by shopper and cart, they are where they are grouped.
+    assert not re.search(r"hashpartitioning\(user_id#\d+L, \w*start#\d+, cart_id", plan), plan
