@@ -34,10 +34,11 @@ def archive_batches(spark: SparkSession, landing: str, archive: str, store: Tabl
 
     def move(path: str) -> None:
         relative = path[len(root) + 1:]
+        ending = ".json.gz" if relative.endswith(".gz") else ".json"
         target, copy = f"{archive.rstrip('/')}/{relative}", 0
         while fs.exists(target):
             copy += 1
-            target = f"{archive.rstrip('/')}/{relative.removesuffix('.json')}-again{copy}.json"
+            target = f"{archive.rstrip('/')}/{relative.removesuffix(ending)}-again{copy}{ending}"
         fs.mkdirs(target.rpartition("/")[0])
         if not fs.rename(f"{landing.rstrip('/')}/{relative}", target):
             raise OSError(f"{relative} was merged but could not be moved to {target}")

@@ -39,10 +39,10 @@ def root_path(spark: SparkSession, path: str) -> str:
 
 
 def relative_file(file_uri: str, root: str) -> Column:
-    """The part of a file URI in column ``file_uri`` below ``root`` (a path from ``root_path``)."""
+    """The part of a file URI in column ``file_uri`` below ``root`` (a path from ``root_path``), without the ``.gz`` of a compressed file."""
     marker = root + "/"
     path = F.url_decode(F.replace(F.col(file_uri), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.locate(marker, path) + len(marker))
+    return F.regexp_replace(F.substr(path, F.locate(marker, path) + len(marker)), r"\.gz$", "")
 
 
 def mark_key(spark: SparkSession, checkpoint: str, name: str) -> str:

@@ -1,6 +1,7 @@
 """Archiving merged batch files, on files made up for the test."""
 
 import datetime as dt
+import gzip
 import json
 import os
 
@@ -42,3 +43,18 @@ def test_merged_files_move_once_and_others_stay(spark, tmp_path):
     assert archive_batches(spark, landing, archive, store, NOW) == 1
     assert users() == {1: 10, 2: 20, 4: 40}
     assert len(os.listdir(tmp_path / "archive" / "a" / "2025")) >= 2
+
+
+def test_compressed_files_are_merged_and_keep_their_names(spark, tmp_path):
+    landing, archive, name = str(tmp_path / "landing"), str(tmp_path / "archive"), "a/enriched_carts_20250301_000000.json"
+    os.makedirs(archive)
+    store = TableStore(spark, str(tmp_path / "store"))
+    ensure_tables(store, NOW)
+    for cart in (1, 2):
+        os.makedirs(f"{landing}/a", exist_ok=True)
+        with gzip.open(f"{landing}/{name}.gz", "wt") as out:
+            json.dump([{"cart_id": cart, "user_id": 7, "event_timestamp": "2025-03-01T00:00:00"}], out)
+        assert archive_batches(spark, landing, archive, store, NOW) == 1
+    assert {r["cart_id"] for r in store.read("main_cart_events").collect()} == {1, 2}
+    assert {tuple(r) for r in files_by_area(spark, archive=archive).collect()} == {
+        (name, "archive", 1), ("a/enriched_carts_20250301_000000-again1.json", "archive", 1)}
