@@ -30,10 +30,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return f"{data_root}/sf0.01"
-
-
-def scale_dirs(root: str) -> list[str]:
-    out = [f"{root}/sf0.01"]
-    if os.path.isdir(f"{root}/odd"):
-        out.append(f"{root}/odd")
-    return out

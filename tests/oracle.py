@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -15,6 +16,13 @@ TABLES = ["catalog_products", "shop_users", "raw_carts", "cart_sessions", "lande
           "main_cart_events", "recovery_actions", "etl_run_log"]
 
 
+def scale_dirs(root: str) -> list[str]:
+    out = [f"{root}/sf0.01"]
+    if os.path.isdir(f"{root}/odd"):
+        out.append(f"{root}/odd")
+    return out
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import scale_dirs
+from oracle import scale_dirs
 from cartwheel.operators.clean import clean_carts
 from cartwheel.operators.matching import carts_to_match, group_balance, matched_carts
 from cartwheel.operators.merge import RANK_FIELDS
