@@ -31,10 +31,11 @@ class HadoopFS:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self._path(p))]
 
-    def list_files(self, p: str) -> list[str]:
+    def list_files(self, p: str, filled: bool = False) -> list[str]:
+        """The files in a folder; with ``filled`` only those that are not empty."""
         if not self.exists(p):
             return []
-        return [s.getPath().toString() for s in self._fs.listStatus(self._path(p)) if s.isFile()]
+        return [s.getPath().toString() for s in self._fs.listStatus(self._path(p)) if s.isFile() and (s.getLen() or not filled)]
 
     def write_new(self, p: str, text: str) -> bool:
         """Create ``p`` with ``text`` unless it exists; False when another writer got there first."""

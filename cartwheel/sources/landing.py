@@ -11,8 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +28,6 @@ from cartwheel.sources.fs import HadoopFS
 # About 25 MB of JSON, which one task later parses whole.
 RECORDS_PER_FILE = 50_000
 RENAMES_AT_ONCE = 16
-# Parquet files below this size have one row group, which one task reads in order.
-ONE_ROW_GROUP = 1 << 30
 
 
 def read_cart_files(spark: SparkSession, landing: str, mode: str = "FAILFAST") -> DataFrame:
@@ -65,12 +67,38 @@ def staged_from_landed(landed: DataFrame, now: dt.datetime) -> DataFrame:
     return stage_events(landed_batch_rows(landed), now)
 
 
-def array_line(first: Column, last: Column) -> Column:
-    """An event's line in a file that holds one JSON array, a record to a line."""
+def json_record() -> Column:
+    """An event as one JSON object with all its fields."""
     # As text a time has only the fractional digits that it needs, up to microseconds.
     time = F.replace(F.col("event_timestamp").cast("string"), F.lit(" "), F.lit("T")).alias("event_timestamp")
-    record = F.to_json(F.struct(*[time if c == "event_timestamp" else F.col(c) for c in EVENT_COLUMNS]), {"ignoreNullFields": "false"})
-    return F.concat(F.when(first, "[").otherwise(""), record, F.when(last, "]").otherwise(","))
+    return F.to_json(F.struct(*[time if c == "event_timestamp" else F.col(c) for c in EVENT_COLUMNS]), {"ignoreNullFields": "false"})
+
+
+def array_line(first: Column, last: Column) -> Column:
+    """An event's line in a file that holds one JSON array, a record to a line."""
+    return F.concat(F.when(first, "[").otherwise(""), json_record(), F.when(last, "]").otherwise(","))
+
+
+def array_lines(records_per_file: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns a task's JSON records into lines, of which every ``records_per_file``, and the rest at the end, are one JSON array."""
+    def lines(records: pa.Array, start: int, at_end: bool) -> pa.RecordBatch:
+        place = np.arange(start, start + len(records)) % records_per_file
+        closes = place == records_per_file - 1
+        closes[-1] |= at_end
+        opening, ending = (pa.array(np.where(*how), records.type) for how in ((place == 0, "[", ""), (closes, "]", ",")))
+        return pa.RecordBatch.from_arrays([pc.binary_join_element_wise(opening, records, ending, "")], ["value"])
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, held = 0, None  # one batch waits, as only the next one shows that it is not the last
+        for records in (batch.column(0) for batch in batches if batch.num_rows):
+            if held is not None:
+                yield lines(held, start, at_end=False)
+                start += len(held)
+            held = records
+        if held is not None:
+            yield lines(held, start, at_end=True)
+
+    return task
 
 
 def batch_stamp(now: dt.datetime) -> str:
@@ -91,23 +119,16 @@ def write_cart_batch(df: DataFrame, landing: str, now: dt.datetime, records_per_
     stamp, write = batch_stamp(now), uuid.uuid4().hex
     root = landing.rstrip("/")
     folder, scratch = f"{root}/batch_{stamp}", f"{root}/.batch_{stamp}-{write}"
-    # Parquet files of the same records come first: their row counts tell where each array ends, so records stream through and none are gathered.
-    rows, arrays = f"{scratch}/rows", f"{scratch}/arrays"
-    (typed_events(df).write.option("maxRecordsPerFile", records_per_file).option("compression", "zstd")
-     .option("parquet.block.size", ONE_ROW_GROUP).parquet(rows))
-    stored = df.sparkSession.read.schema(EVENT).parquet(rows).select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
-    ends = stored.groupBy("file").agg(F.max("row").alias("end"))
-    lines = (stored.join(F.broadcast(ends), "file").sortWithinPartitions("file", "row")
-             .select(F.coalesce("file", F.lit("")).alias("file"), array_line(F.col("row") == 0, F.col("row") == F.col("end")).alias("value")))
-    lines.write.partitionBy("file").text(arrays)
+    # The text writer starts a new file after as many lines as an array has, so records stream through and none are gathered.
+    (typed_events(df).select(json_record().alias("value")).mapInArrow(array_lines(records_per_file), "value string")
+     .write.option("maxRecordsPerFile", records_per_file).text(scratch))
     fs = HadoopFS(df.sparkSession, scratch)
     fs.mkdirs(folder)
     prefix = f"enriched_carts_{stamp}"
     earlier = [p for p in fs.list_names(folder) if p.startswith(prefix) and p.endswith(".json")]
-    parts = sorted(name for name in fs.list_names(arrays) if name.startswith("file="))
+    parts = sorted(p for p in fs.list_files(scratch, filled=True) if "/part-" in p)
 
-    def publish(number: int, name: str) -> None:
-        part, = (p for p in fs.list_files(f"{arrays}/{name}") if "/part-" in p)
+    def publish(number: int, part: str) -> None:
         fs.rename(part, f"{folder}/{prefix}-{write[:8]}-{number:05d}.json")
 
     def empty(name: str) -> None:

@@ -5,6 +5,7 @@ import json
 import os
 from decimal import Decimal as D
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from cartwheel.plans import hourly
 from cartwheel.schemas import EVENT, EVENT_COLUMNS, TABLES
 from cartwheel.session import work_folder
 from cartwheel.sources.envelopes import read_entities
-from cartwheel.sources.landing import read_cart_files, typed_events, write_cart_batch
+from cartwheel.sources.landing import array_lines, read_cart_files, typed_events, write_cart_batch
 from cartwheel.sources.store import ConcurrentWriteError, TableStore
 from cartwheel.sources.tables import read_table
 
@@ -177,6 +178,24 @@ def test_records_are_written_one_by_one(spark):
     assert [len(text.splitlines()) for text in files] == [4, 4, 1]
 
 
+def test_a_batch_is_written_in_one_job(spark):
+    events = spark.range(30).select(F.col("id").alias("cart_id")).repartition(3).localCheckpoint()
+    spark.sparkContext.setJobGroup("one-batch", "write a batch")
+    try:
+        write_cart_batch(events, work_folder(spark, "one-job-batch"), NOW)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one-batch")) == 1
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize("sizes", [(3, 0, 3, 1), (4, 4), (9,), (1,), (0,), ()])
+def test_arrays_end_where_files_end_whatever_the_batches(sizes):
+    batches = [pa.RecordBatch.from_arrays([pa.array([str(n)] * n, pa.string())], ["value"]) for n in sizes]
+    lines = [line for batch in array_lines(4)(iter(batches)) for line in batch.column(0).to_pylist()]
+    files = [json.loads("".join(lines[i:i + 4])) for i in range(0, len(lines), 4)]
+    assert [record for file in files for record in file] == [n for n in sizes for _ in range(n)]
+
+
 def test_round_trip_check_counts_copies_in_one_pass(spark):
     written, back = (spark.createDataFrame(rows, "cart_id int, reason string") for rows in ([(1, "a"), (1, "a"), (None, None), (2, "b")], [(1, "a"), (None, None), (3, "c")]))
     check = roundtrip_check(written, back)
