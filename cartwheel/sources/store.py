@@ -36,6 +36,8 @@ MANIFESTS = "_manifests"
 BUCKETED = {"main_cart_events": "cart_id"}
 # Parquet bytes that a bucket should hold; one task reads a bucket.
 BUCKET_BYTES = 256 << 20
+# Every upsert and refresh writes whole tables anew, and zstd takes about a quarter less than Spark's default.
+COMPRESSION = "zstd"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -117,7 +119,7 @@ class TableStore:
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         if name not in BUCKETED:
-            df.write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
             return path, None
         bucket = self.bucket_spec(name)
         stored = self.snapshot()["tables"].get(name, {}).get("bucket")
@@ -125,7 +127,7 @@ class TableStore:
             df = df.repartition(bucket["buckets"], bucket["column"])
         table = "cartwheel_w_" + uuid.uuid4().hex[:20]
         (df.write.mode("errorifexists").bucketBy(bucket["buckets"], bucket["column"])
-         .sortBy(bucket["column"]).option("path", path).format("parquet").saveAsTable(table))
+         .sortBy(bucket["column"]).option("path", path).option("compression", COMPRESSION).format("parquet").saveAsTable(table))
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         return path, bucket
 

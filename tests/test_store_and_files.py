@@ -141,6 +141,14 @@ def test_only_one_of_two_writers_gets_a_version(spark):
     assert one.mark("writer") == "one"
 
 
+def test_tables_are_stored_compactly(spark):
+    store = TableStore(spark, work_folder(spark, "compact"))
+    for name in ("cart_events", "main_cart_events"):
+        path = store.write_folder(name, spark.createDataFrame([(1,)], "cart_id long").select(*[F.lit(None).alias(f.name) if f.name != "cart_id" else "cart_id" for f in TABLES[name]]))
+        files = [p for p in store.fs.list_files(path) if p.endswith(".parquet")]
+        assert files and all(".zstd." in p for p in files)
+
+
 def test_main_table_gets_more_buckets_when_it_has_grown(spark, sf001, monkeypatch):
     store = TableStore(spark, work_folder(spark, "buckets"))
     main = spark.read.parquet(f"{sf001}/main_cart_events.parquet")
