@@ -76,7 +76,7 @@ def json_record() -> Column:
 
 def array_line(first: Column, last: Column) -> Column:
     """An event's line in a file that holds one JSON array, a record to a line."""
-    return F.concat(F.when(first, "[").otherwise(""), json_record(), F.when(last, "]").otherwise(","))
+    return F.concat(F.when(first, "[").otherwise(" "), json_record(), F.when(last, "]").otherwise(","))
 
 
 def array_lines(records_per_file: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
