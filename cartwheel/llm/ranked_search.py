@@ -10,6 +10,7 @@ whose bound reaches the score of the last one wanted are read again and scored e
 
 from __future__ import annotations
 
+import heapq
 import itertools
 import math
 from collections import Counter
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -36,6 +38,7 @@ QUERIES = 1000
 #: Stands for a null in the index.
 NO_ID = -1 << 63
 INDEX_TYPE = "ids array<long>, lengths array<int>, most array<int>, n_slices int, slices binary, terms array<struct<term: string, n_docs: int>>"
+BLOCK_FIELDS = ("ids", "lengths", "most", "n_slices", "slices")
 
 
 def term_counts(text: str) -> Counter:
@@ -59,8 +62,13 @@ class TermTable:
     length: int
 
 
-def signature_block(docs: list[TermTable]) -> dict:
-    """One row of the index, without the numbers of documents by term."""
+def one_list(values: pa.Array) -> pa.Array:
+    """A column of one row that holds all ``values``."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def signature_block(docs: list[TermTable], having: dict[bytes, int]) -> pa.RecordBatch:
+    """One row of the index; ``having`` are the numbers of documents by term that it carries."""
     row = np.repeat(np.arange(len(docs)), [len(d.times) for d in docs])
     term, times = np.concatenate([d.hashes for d in docs]), np.concatenate([d.times for d in docs])
     bits = np.zeros((BITS_PER_TERM * max(8, *[len(d.times) for d in docs]), -(-len(docs) // 8) * 8), bool)
@@ -69,44 +77,34 @@ def signature_block(docs: list[TermTable]) -> dict:
         term, times, row = term[reached], times[reached], row[reached]
         for slices in slice_numbers(term, tier, len(bits)):
             bits[slices, row] = True
-    return {"ids": [d.doc_id for d in docs], "lengths": [d.length for d in docs], "most": [int(d.times.max()) for d in docs], "n_slices": len(bits),
-            "slices": np.packbits(bits, axis=1).tobytes(), "terms": []}
-
-
-class TermHashes(dict):
-    """Hashes of terms that are kept once known."""
-
-    def __missing__(self, term: bytes) -> int:
-        self[term] = found = xxh3_64_intdigest(term)
-        return found
+    numbers = pa.StructArray.from_arrays([pa.array(having.keys(), pa.binary()).cast(pa.string()), pa.array(having.values(), pa.int32())], ["term", "n_docs"])
+    return pa.RecordBatch.from_arrays([
+        one_list(pa.array([d.doc_id for d in docs], pa.int64())), one_list(pa.array([d.length for d in docs], pa.int32())),
+        one_list(pa.array([int(d.times.max()) for d in docs], pa.int32())), pa.array([len(bits)], pa.int32()),
+        pa.array([np.packbits(bits, axis=1).tobytes()], pa.binary()), one_list(numbers)], [*BLOCK_FIELDS, "terms"])
 
 
 def search_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The index of ``docs``, one row for each block. Texts without a term (null and empty ones too) are left out."""
-    def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = TermHashes()
-        for frame in frames:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             found, having = [], Counter()
-            for name, counts in zip(frame["doc_id"].tolist(), map(term_counts, frame["text"])):
-                if counts:
+            for name, value in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                if counts := term_counts(value.as_py()):
                     having.update(counts.keys())
-                    found.append(TermTable(name, np.fromiter(map(hashes.__getitem__, counts), np.uint64, len(counts)),
+                    found.append(TermTable(name, np.fromiter(map(xxh3_64_intdigest, counts), np.uint64, len(counts)),
                                            np.fromiter(counts.values(), np.int32, len(counts)), counts.total()))
             found.sort(key=lambda d: len(d.times))
             start = 0
             for at, after in enumerate([*found[1:], None][:len(found)], 1):
                 size = 0 if after is None else len(after.times)
                 if after is None or at - start == BLOCK_DOCS or size > max(16, 2 * len(found[start].times)) or (at - start + 8) * BITS_PER_TERM * size > BLOCK_BITS:
-                    block = signature_block(found[start:at])
-                    if not start:  # the first block of a batch has the numbers for all of it
-                        block["terms"] = [{"term": t.decode("utf-8"), "n_docs": n} for t, n in having.items()]
-                    yield pd.DataFrame([block])
+                    # The first block of a batch has the numbers for all of it.
+                    yield signature_block(found[start:at], {} if start else having)
                     start = at
-            if len(hashes) > 1_000_000:
-                hashes.clear()
 
     rows = docs.where(F.col(text).isNotNull()).select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInPandas(build, INDEX_TYPE)
+    return rows.mapInArrow(build, INDEX_TYPE)
 
 
 @dataclass
@@ -121,19 +119,34 @@ class Queries:
         """The part of a term's denominator that grows with a document's length."""
         return 20 * (50 + 50 * n_terms * self.n_docs // self.total)
 
-    def score(self, query: int, counts: Counter) -> int:
+    def scores(self, listed: list[int], counts: Counter) -> list[int]:
+        """The scores for the listed queries of a document with these terms."""
         by_length = self.length_part(counts.total())
-        return sum(self.weights[t] * (1_000_000_000 * counts[t] // (1000 * counts[t] + by_length)) for t in self.terms[query] if t in counts)
-
-
-def bounds(queries: Queries, block: dict) -> np.ndarray:
-    """An upper bound of every document's score for every query."""
+        parts = {t: self.weights[t] * (1_000_000_000 * counts[t] // (1000 * counts[t] + by_length)) for t in counts.keys() & self.weights.keys()}
+        return [sum(parts[t] for t in self.terms[query] if t in parts) for query in listed]
+
+
+def best_scores(queries: Queries, most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scores each document (``doc_id``, ``text``) for its ``queries``; of each query only the ``most`` best are kept at any time."""
+    best: dict[int, list[tuple[int, int]]] = {}
+    for batch in batches:
+        for doc, text, listed in zip(*map(batch.column, ("doc_id", "text", "queries"))):
+            doc, listed = doc.as_py(), listed.as_py()
+            for query, score in zip(listed, queries.scores(listed, term_counts(text.as_py()))):
+                kept = best.setdefault(query, [])
+                if score > 0:
+                    (heapq.heappush if len(kept) < most else heapq.heappushpop)(kept, (score, -doc))
+    rows = [(query, -doc, score) for query, kept in best.items() for score, doc in kept]
+    yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int32(), pa.int64(), pa.int64()))],
+                                     ["query", "doc_id", "score"])
+
+
+def bounds(queries: Queries, lengths: np.ndarray, most: np.ndarray, slices: np.ndarray) -> np.ndarray:
+    """An upper bound of the score of every document in a block for every query."""
     terms = list(queries.weights)
     number = {t: i for i, t in enumerate(terms)}
     hashes = np.array([xxh3_64_intdigest(t) for t in terms], np.uint64)
     used = [(np.array([number[t] for t in q], np.int64), np.array([queries.weights[t] for t in q], np.float32)) for q in queries.terms]
-    lengths, most = np.array(block["lengths"], np.int64), np.array(block["most"], np.float64)
-    slices = np.frombuffer(block["slices"], np.uint8).reshape(block["n_slices"], -1)
     by_length = np.array([queries.length_part(int(n)) for n in lengths], np.float64)
     out, before, held = np.zeros((len(used), len(lengths))), np.zeros(len(lengths)), np.uint8(255)
     for tier, following in zip(TIERS, [*TIERS[1:], None]):
@@ -141,9 +154,9 @@ def bounds(queries: Queries, block: dict) -> np.ndarray:
         times = np.minimum(most, following - 1) if following else most
         reached = np.maximum(before, 1e9 * times / (1000 * times + by_length))
         held = np.bitwise_and.reduce(slices[slice_numbers(hashes, tier, len(slices))], axis=0) & held
-        holds = np.unpackbits(held, axis=1, count=len(lengths)).astype(np.float32)
         for i, (rows, weights) in enumerate(used):
-            out[i] += (weights @ holds[rows]) * (reached - before)
+            holds = np.unpackbits(held[rows], axis=1, count=len(lengths)).astype(np.float32)
+            out[i] += (weights @ holds) * (reached - before)
         before = reached
     return out * (1 + 1e-9)
 
@@ -160,32 +173,26 @@ def _best(docs: DataFrame, index: DataFrame, queries: list[tuple[int, str]], mos
 
     def bounded(least: np.ndarray, at_most: int | None) -> DataFrame:
         """Documents whose bound reaches ``least``; from each task only the ``at_most`` highest for each query, if given."""
-        def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept = pd.DataFrame({"query": np.zeros(0, np.int32), "doc_id": np.zeros(0, np.int64), "bound": np.zeros(0)})
-            for frame in frames:
-                for block in frame.to_dict("records"):
-                    found = bounds(asked, block)
-                    query, doc = np.nonzero((found >= least[:, None]) & (block["ids"] != NO_ID))
-                    rows = pd.DataFrame({"query": query.astype(np.int32), "doc_id": block["ids"][doc], "bound": found[query, doc]})
-                    if at_most is None:
-                        yield rows
-                    else:
-                        kept = pd.concat([kept, rows]).sort_values("bound", ascending=False).groupby("query").head(at_most)
-            yield kept
-
-        return index.select("ids", "lengths", "most", "n_slices", "slices").mapInPandas(find, "query int, doc_id long, bound double")
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = [(q, d, asked.score(q, counts)) for d, t, listed in zip(frame["doc_id"], frame["text"], frame["queries"])
-                    for counts in [term_counts(t)] for q in listed]
-            yield pd.DataFrame(rows, columns=["query", "doc_id", "score"])
+            for ids, lengths, often, n_slices, slices in (block for batch in batches for block in zip(*map(batch.column, BLOCK_FIELDS))):
+                ids, lengths, often = (column.values.to_numpy() for column in (ids, lengths, often))
+                found = bounds(asked, lengths, often.astype(np.float64), np.frombuffer(slices.as_buffer(), np.uint8).reshape(n_slices.as_py(), -1))
+                query, doc = np.nonzero((found >= least[:, None]) & (ids != NO_ID))
+                rows = pd.DataFrame({"query": query.astype(np.int32), "doc_id": ids[doc], "bound": found[query, doc]})
+                if at_most is None:
+                    yield pa.RecordBatch.from_pandas(rows, preserve_index=False)
+                else:
+                    kept = pd.concat([kept, rows]).sort_values("bound", ascending=False).groupby("query").head(at_most)
+            yield pa.RecordBatch.from_pandas(kept, preserve_index=False)
+
+        return index.select(*BLOCK_FIELDS).mapInArrow(find, "query int, doc_id long, bound double")
 
     def exact(pairs: DataFrame) -> DataFrame:
         by_doc = written(pairs.groupBy(F.col("doc_id").alias("wanted_id")).agg(F.collect_set("query").alias("queries")), "documents-to-score")
         texts = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
         return (lookup_join(texts, by_doc, "doc_id", "wanted_id", "inner").select("doc_id", "text", "queries")
-                .mapInPandas(score, "query int, doc_id long, score long").where("score > 0"))
+                .mapInArrow(lambda batches: best_scores(asked, most, batches), "query int, doc_id long, score long"))
 
     def top(rows: DataFrame, by: str, n: int = most) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("query").orderBy(F.col(by).desc(), "doc_id"))

@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from cartwheel.llm.filter_audit import adjacent_swaps, filter_audit
-from cartwheel.llm.ranked_search import ranked_search
+from cartwheel.llm.ranked_search import Queries, best_scores, ranked_search
 
 TERM = re.compile("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -97,3 +98,12 @@ def test_search_of_odd_rows(spark, make_docs, odd_rows):
     assert found == [(1, 1, 8), (1, 2, 5), (1, 3, 6)] or found == [(1, 1, 5), (1, 2, 6), (1, 3, 8)]
     assert ranked_search(make_docs(odd_rows).limit(0), queries).count() == 0
     assert ranked_search(make_docs(odd_rows), queries.limit(0)).count() == 0
+
+
+def test_scoring_many_copies_keeps_only_the_best():
+    queries = Queries([[b"river"], [b"river", b"stone"]], {b"river": 700, b"stone": 900}, 3000, 9000)
+    texts = pa.array(["a river bed"] * 1000)
+    batches = (pa.record_batch({"doc_id": pa.array(range(start, start - 1000, -1)), "text": texts, "queries": pa.array([[0, 1]] * 1000)}) for start in (2999, 1999, 999))
+    rows = [tuple(r.values()) for batch in best_scores(queries, 5, batches) for r in batch.to_pylist()]
+    score, = {r[2] for r in rows}
+    assert score > 0 and sorted(rows) == [(query, doc, score) for query in (0, 1) for doc in range(5)]
