@@ -67,8 +67,8 @@ def one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def signature_block(docs: list[TermTable], having: dict[bytes, int]) -> pa.RecordBatch:
-    """One row of the index; ``having`` are the numbers of documents by term that it carries."""
+def signature_block(docs: list[TermTable], numbers: pa.Array) -> pa.RecordBatch:
+    """One row of the index; ``numbers`` are the numbers of documents by term that it carries."""
     row = np.repeat(np.arange(len(docs)), [len(d.times) for d in docs])
     term, times = np.concatenate([d.hashes for d in docs]), np.concatenate([d.times for d in docs])
     bits = np.zeros((BITS_PER_TERM * max(8, *[len(d.times) for d in docs]), -(-len(docs) // 8) * 8), bool)
@@ -77,7 +77,6 @@ def signature_block(docs: list[TermTable], having: dict[bytes, int]) -> pa.Recor
         term, times, row = term[reached], times[reached], row[reached]
         for slices in slice_numbers(term, tier, len(bits)):
             bits[slices, row] = True
-    numbers = pa.StructArray.from_arrays([pa.array(having.keys(), pa.binary()).cast(pa.string()), pa.array(having.values(), pa.int32())], ["term", "n_docs"])
     return pa.RecordBatch.from_arrays([
         one_list(pa.array([d.doc_id for d in docs], pa.int64())), one_list(pa.array([d.length for d in docs], pa.int32())),
         one_list(pa.array([int(d.times.max()) for d in docs], pa.int32())), pa.array([len(bits)], pa.int32()),
@@ -94,13 +93,15 @@ def search_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                     having.update(counts.keys())
                     found.append(TermTable(name, np.fromiter(map(xxh3_64_intdigest, counts), np.uint64, len(counts)),
                                            np.fromiter(counts.values(), np.int32, len(counts)), counts.total()))
+            numbers = pa.StructArray.from_arrays([pa.array(having.keys(), pa.binary()).cast(pa.string()), pa.array(having.values(), pa.int32())], ["term", "n_docs"])
+            having.clear()  # not needed beside the blocks, which take much memory too
             found.sort(key=lambda d: len(d.times))
             start = 0
             for at, after in enumerate([*found[1:], None][:len(found)], 1):
                 size = 0 if after is None else len(after.times)
                 if after is None or at - start == BLOCK_DOCS or size > max(16, 2 * len(found[start].times)) or (at - start + 8) * BITS_PER_TERM * size > BLOCK_BITS:
                     # The first block of a batch has the numbers for all of it.
-                    yield signature_block(found[start:at], {} if start else having)
+                    yield signature_block(found[start:at], numbers[:0] if start else numbers)
                     start = at
 
     rows = docs.where(F.col(text).isNotNull()).select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).alias("text"))
